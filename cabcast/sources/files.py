@@ -28,6 +28,10 @@ SIDECAR_TYPES = {
     "boolean": T.BooleanType(),
 }
 UNNAMED = "_unnamed_"
+# Only an unquoted empty field is a missing value; a quoted empty field ("") is
+# an empty string.  Spark's CSV parser already yields null for unquoted empty
+# fields, so the textual null marker is set to a character that never occurs.
+NO_NULL_TEXT = "\u0000"
 
 
 def table_path(root: str, name: str) -> str:
@@ -78,6 +82,7 @@ def scan_csv_by_position(spark: SparkSession, paths: str | Sequence[str], schema
         .option("header", True)
         .option("enforceSchema", True)
         .option("mode", "PERMISSIVE")
+        .option("nullValue", NO_NULL_TEXT)
         .csv(list(paths))
     )
     return df.select(*[F.col(f"`{f.name}`") for f in schema.fields if not f.name.startswith(UNNAMED)])
@@ -103,6 +108,7 @@ def scan_prefix(
         spark.read.schema(schema)
         .option("header", True)
         .option("mode", "PERMISSIVE")
+        .option("nullValue", NO_NULL_TEXT)
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", f"*{suffix}")
         .csv(f"{base}/{prefix}*")
