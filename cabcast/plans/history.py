@@ -41,9 +41,13 @@ def hourly_partials(trips: DataFrame) -> DataFrame:
     return TR.cab_hour_partials(TR.clean_trips(trips))
 
 
-def history_tables(trips: DataFrame, weather: DataFrame, partials: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def history_tables(trips: DataFrame, weather: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(city history, area history) from trip rows and weather reports, lazily."""
-    partials = partials if partials is not None else hourly_partials(trips)
+    return history_from_partials(hourly_partials(trips), weather)
+
+
+def history_from_partials(partials: DataFrame, weather: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(city history, area history) from per-cab hourly partials and weather reports."""
     binned = W.binned_weather(weather)
     area = H.history_by_condition(
         H.hourly_weather_join(TR.hourly_area_metrics(partials), binned, ["comm_pick"]), by_area=True
@@ -70,7 +74,7 @@ def write_history(store: TableStore, trips: DataFrame, weather: DataFrame) -> st
     """
     partials = hourly_partials(trips).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        city, area = history_tables(trips, weather, partials)
+        city, area = history_from_partials(partials, weather)
         return store.replace({AREA_TABLE: area, CITY_TABLE: city})
     finally:
         partials.unpersist()
