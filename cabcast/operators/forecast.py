@@ -88,11 +88,14 @@ def latest_document(valid: DataFrame) -> DataFrame:
     return valid.orderBy(F.col("fetch_dt").desc(), F.col("doc_id").desc()).limit(1)
 
 
-def readings(valid: DataFrame) -> DataFrame:
+def readings(valid: DataFrame, rain_factor: float = 1.0) -> DataFrame:
     """One row per reading: pos 0 is ``current``, pos k >= 1 is ``hourly[k]`` (``hourly[0]`` is skipped).
 
-    ``precip`` is the reading's ``rain['1h']``; a missing rain object, a rain
-    object without ``1h`` and snow all count as 0.  Values are used as received.
+    ``precip`` is the reading's ``rain['1h']`` times ``rain_factor``; a missing
+    rain object, a rain object without ``1h`` and snow all count as 0.  By
+    default values are used as received; the forecast service sends
+    millimetres while station history is in inches, so ``1 / 25.4`` makes the
+    two comparable.
     """
     doc = F.col("doc")
     series = F.concat(F.array(doc["current"]), F.slice(doc["hourly"], 2, F.size(doc["hourly"])))
@@ -103,13 +106,14 @@ def readings(valid: DataFrame) -> DataFrame:
         F.col("r.dt").cast("bigint").alias("dt"),
         F.col("_offset").cast("bigint").alias("timezone_offset"),
         F.col("r.temp").alias("temp"),
-        F.coalesce(F.col("r.rain")["1h"], F.lit(0.0)).alias("precip"),
+        (F.coalesce(F.col("r.rain")["1h"], F.lit(0.0)) * F.lit(rain_factor)).alias("precip")
+        if rain_factor != 1.0 else F.coalesce(F.col("r.rain")["1h"], F.lit(0.0)).alias("precip"),
     )
 
 
-def forecast_hours(valid: DataFrame) -> DataFrame:
+def forecast_hours(valid: DataFrame, rain_factor: float = 1.0) -> DataFrame:
     """doc_id, pos, time, tdry, precip, trnd, prnd, day, hour and the match key ``crit``."""
-    r = readings(valid)
+    r = readings(valid, rain_factor)
     time = local_time(F.col("dt"), F.col("timezone_offset"))
     hours = r.select(
         "doc_id", "pos",

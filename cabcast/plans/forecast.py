@@ -58,7 +58,8 @@ def read_published(store: TableStore) -> DataFrame:
     Both tables are always committed by the same run, so taking each table's
     latest commit gives a consistent pair.
     """
-    return published_union(store.read(CITY_FORECAST_TABLE), store.read(AREA_FORECAST_TABLE))
+    tables = store.read_many([CITY_FORECAST_TABLE, AREA_FORECAST_TABLE])
+    return published_union(tables[CITY_FORECAST_TABLE], tables[AREA_FORECAST_TABLE])
 
 
 def run_forecast_update(docs: DataFrame, history_store: TableStore, out_store: TableStore) -> str:

@@ -82,7 +82,8 @@ def write_history(store: TableStore, trips: DataFrame, weather: DataFrame) -> st
 
 def read_history(store: TableStore) -> tuple[DataFrame, DataFrame]:
     """(city history, area history) as stored."""
-    return store.read(CITY_TABLE), store.read(AREA_TABLE)
+    tables = store.read_many([CITY_TABLE, AREA_TABLE])
+    return tables[CITY_TABLE], tables[AREA_TABLE]
 
 
 def run_history_build(spark: SparkSession, data_dir: str, store: TableStore) -> None:

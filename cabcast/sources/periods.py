@@ -42,10 +42,12 @@ class PeriodStore:
     def write(self, rows: DataFrame) -> str:
         """Store ``rows``; every period present in them is replaced by exactly these rows."""
         run_id = new_run_id()
-        tagged = rows.withColumn(PERIOD_DIR, self._hash())
-        tagged.write.mode("overwrite").partitionBy(PERIOD_DIR).parquet(f"{self.root}/run={run_id}")
-        # One row per period written: a handful of object keys.
-        periods = tagged.select(PERIOD_DIR, self.period_col).distinct().collect()
+        run_path = f"{self.root}/run={run_id}"
+        rows.withColumn(PERIOD_DIR, self._hash()).write.mode("overwrite").partitionBy(PERIOD_DIR).parquet(run_path)
+        # One row per period written (a handful of object keys), read back from
+        # the written folders' period column rather than by recomputing the input.
+        written = self.spark.read.parquet(run_path).select(PERIOD_DIR, self.period_col)
+        periods = written.distinct().collect()
         now = time.time_ns()
         commits = [(p[PERIOD_DIR], p[self.period_col], run_id, now) for p in periods]
         if commits:

@@ -57,43 +57,59 @@ class TableStore:
                 return None
             raise
 
-    def latest_commit(self, table: str) -> dict | None:
-        """The newest commit that includes ``table`` (run_id, committed_ns, note), or None."""
+    def latest_commits(self, tables: list[str]) -> dict[str, dict]:
+        """Per table: its newest commit (run_id, committed_ns, note); absent tables are left out.
+
+        One small job over the commit log, whose rows are one per commit.
+        """
         commits = self._commits()
         if commits is None:
-            return None
-        row = (
-            commits.where(F.array_contains("tables", table))
-            .orderBy(F.col("committed_ns").desc(), F.col("run_id").desc())
-            .limit(1)
+            return {}
+        newest = (
+            commits.select(F.explode("tables").alias("table"), "run_id", "committed_ns", "note")
+            .where(F.col("table").isin(list(tables)))
+            .groupBy("table")
+            .agg(F.max(F.struct("committed_ns", "run_id", "note")).alias("c"))
             .collect()
         )
-        if not row:
-            return None
-        r = row[0]
-        return {"run_id": r["run_id"], "committed_ns": r["committed_ns"], "note": json.loads(r["note"] or "null")}
+        return {
+            r["table"]: {"run_id": r["c"]["run_id"], "committed_ns": r["c"]["committed_ns"],
+                         "note": json.loads(r["c"]["note"] or "null")}
+            for r in newest
+        }
+
+    def latest_commit(self, table: str) -> dict | None:
+        """The newest commit that includes ``table``, or None."""
+        return self.latest_commits([table]).get(table)
 
     def exists(self, table: str) -> bool:
         return self.latest_commit(table) is not None
 
+    def _read_run(self, table: str, commit: dict) -> DataFrame:
+        return self.spark.read.parquet(self._run_path(table, commit["run_id"]))
+
     def definition(self, table: str) -> T.StructType | None:
         """Stored schema of ``table``, or None if it was never committed."""
         commit = self.latest_commit(table)
-        if commit is None:
-            return None
-        return self.spark.read.parquet(self._run_path(table, commit["run_id"])).schema
+        return None if commit is None else self._read_run(table, commit).schema
 
     def read(self, table: str) -> DataFrame:
         """The latest committed version of ``table``, with its stored names and types."""
         commit = self.latest_commit(table)
         if commit is None:
             raise KeyError(f"table {table!r} has no committed version under {self.root}")
-        path = self._run_path(table, commit["run_id"])
-        schema = self.spark.read.parquet(path).schema
-        return self.spark.read.schema(schema).parquet(path)
+        return self._read_run(table, commit)
+
+    def read_many(self, tables: list[str]) -> dict[str, DataFrame]:
+        """The latest committed versions of several tables, from one read of the commit log."""
+        commits = self.latest_commits(tables)
+        missing = [t for t in tables if t not in commits]
+        if missing:
+            raise KeyError(f"tables {missing} have no committed version under {self.root}")
+        return {t: self._read_run(t, commits[t]) for t in tables}
 
-    def _aligned(self, table: str, df: DataFrame) -> DataFrame:
-        stored = self.definition(table)
+    @staticmethod
+    def _aligned(table: str, df: DataFrame, stored: T.StructType | None) -> DataFrame:
         if stored is None:
             return df
         missing = [f.name for f in stored.fields if f.name not in df.columns]
@@ -103,8 +119,10 @@ class TableStore:
 
     def write_run(self, tables: Mapping[str, DataFrame], run_id: str) -> None:
         """Write each table's rows into its folder for ``run_id`` (not yet visible)."""
+        current = self.latest_commits(list(tables))
         for name, df in tables.items():
-            self._aligned(name, df).write.mode("overwrite").parquet(self._run_path(name, run_id))
+            stored = self._read_run(name, current[name]).schema if name in current else None
+            self._aligned(name, df, stored).write.mode("overwrite").parquet(self._run_path(name, run_id))
 
     def commit(self, tables: list[str], run_id: str, note: dict | None = None) -> None:
         """Make ``run_id`` the current version of ``tables`` in one appended commit row."""
