@@ -82,3 +82,35 @@ def test_matches_reference_sql(spark, data, query, sql):
     folder, con = data
     diff = compare(query(spark, folder), con, sql)
     assert diff is None, diff
+
+
+ZONE_SENSITIVE = [
+    (hp.trip_hour, hs.TRIP_HOUR_SQL),
+    (hp.calendar_keys, hs.CALENDAR_KEYS_SQL),
+    (hp.city_history, hs.CITY_HISTORY_SQL),
+    (fp.forecast_hours, fs.FORECAST_HOURS_SQL),
+    (vp.time_options, vs.TIME_OPTIONS_SQL),
+    (vp.forecast_caption, vs.FORECAST_CAPTION_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", ZONE_SENSITIVE, ids=[q.__name__ for q, _ in ZONE_SENSITIVE])
+def test_results_do_not_depend_on_the_session_zone(spark, query, sql):
+    folder = data_dir("odd") if os.path.isdir(data_dir("odd")) else data_dir("sf0.001")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        diff = compare(query(spark, folder), duck(folder), sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert diff is None, diff
+
+
+def test_approximate_cab_count_is_within_five_percent(spark):
+    folder = data_dir("sf0.001")
+    approx = {r["startrnd"]: r for r in hp.hourly_city_metrics_approx(spark, folder).collect()}
+    exact = {r["startrnd"]: r for r in hp.hourly_city_metrics(spark, folder).collect()}
+    assert approx.keys() == exact.keys()
+    for hour, e in exact.items():
+        a = approx[hour]
+        assert abs(a["taxis"] - e["taxis"]) <= 0.05 * e["taxis"]
+        assert a["rides"] == e["rides"] and abs(a["sum_fares"] - e["sum_fares"]) < 1e-6
