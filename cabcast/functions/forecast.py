@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cabcast.functions.weather import rain_class, temperature_bin
+
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 # Forecast rain is rounded up to a multiple of this step.
 RAIN_STEP = 0.2
@@ -21,11 +23,20 @@ def local_time(epoch_seconds: Column, offset_seconds: Column) -> Column:
 
 def forecast_temperature_bin(temp: Column) -> Column:
     """Nearest multiple of 10 degrees with exact halves to the even multiple (45 -> 40)."""
-    return F.bround(temp, -1)
+    return temperature_bin(temp, halves_to_even=True)
+
 
+def forecast_rain_bin(precip: Column, rule: str = "step") -> Column:
+    """Forecast rain bin.
 
-def forecast_rain_bin(precip: Column) -> Column:
-    """Rain rounded up to a multiple of 0.2, unbounded: ``ceil(precip * 5) / 5``."""
+    ``"step"`` (default): rounded up to a multiple of 0.2, unbounded,
+    ``ceil(precip * 5) / 5``.  ``"classes"``: the station history's three
+    classes 0, 0.2 and 1, which makes forecast and history bins the same set.
+    """
+    if rule == "classes":
+        return rain_class(precip)
+    if rule != "step":
+        raise ValueError("rule must be 'step' or 'classes'")
     return F.ceil(precip * F.lit(1.0 / RAIN_STEP)).cast("double") / F.lit(1.0 / RAIN_STEP)
 
 

@@ -10,8 +10,15 @@ NO_RAIN, LIGHT_RAIN, HEAVY_RAIN = 0.0, 0.2, 1.0
 LIGHT_RAIN_LIMIT = 0.2
 
 
-def temperature_bin(tdry: Column) -> Column:
-    """Nearest multiple of 10 degrees, exact halves away from zero (45 -> 50, -5 -> -10)."""
+def temperature_bin(tdry: Column, halves_to_even: bool = False) -> Column:
+    """Nearest multiple of 10 degrees.
+
+    Exact halves go away from zero (45 -> 50, -5 -> -10), the station-history
+    rule; with ``halves_to_even`` they go to the even multiple (45 -> 40), the
+    forecast-side rule.
+    """
+    if halves_to_even:
+        return F.bround(tdry, -1)
     return F.round(tdry / F.lit(10.0)) * F.lit(10.0)
 
 

@@ -111,8 +111,12 @@ def readings(valid: DataFrame, rain_factor: float = 1.0) -> DataFrame:
     )
 
 
-def forecast_hours(valid: DataFrame, rain_factor: float = 1.0) -> DataFrame:
-    """doc_id, pos, time, tdry, precip, trnd, prnd, day, hour and the match key ``crit``."""
+def forecast_hours(valid: DataFrame, rain_factor: float = 1.0, rain_rule: str = "step") -> DataFrame:
+    """doc_id, pos, time, tdry, precip, trnd, prnd, day, hour and the match key ``crit``.
+
+    ``rain_factor`` scales the received rain; ``rain_rule`` picks the rain
+    bins (see ``cabcast.functions.forecast.forecast_rain_bin``).
+    """
     r = readings(valid, rain_factor)
     time = local_time(F.col("dt"), F.col("timezone_offset"))
     hours = r.select(
@@ -121,7 +125,7 @@ def forecast_hours(valid: DataFrame, rain_factor: float = 1.0) -> DataFrame:
         F.col("temp").alias("tdry"),
         "precip",
         forecast_temperature_bin(F.col("temp")).alias("trnd"),
-        forecast_rain_bin(F.col("precip")).alias("prnd"),
+        forecast_rain_bin(F.col("precip"), rain_rule).alias("prnd"),
     )
     hours = hours.withColumn("day", iso_weekday(F.col("time"))).withColumn("hour", hour_of_day(F.col("time")))
     return hours.withColumn("crit", match_key(F.col("hour"), F.col("day"), F.col("trnd"), F.col("prnd")))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabcast.schemas import GEOJSON
+from cabcast.functions.forecast import EPOCH_NTZ
+from cabcast.schemas import FORECAST_DOCS, GEOJSON
 
 # Type names a sidecar schema file may use.  Times are wall-clock with no zone.
 SIDECAR_TYPES = {
@@ -131,3 +132,24 @@ def scan_boundaries(spark: SparkSession, path: str) -> DataFrame:
         F.col("f.properties").alias("properties"),
         F.col("f.geometry").alias("geometry"),
     )
+
+
+def scan_landed_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Raw landed forecast files, one JSON document per file, in the document-table layout.
+
+    ``body`` is the file's text; ``src_key`` its path below ``path``;
+    ``landed_at`` the file's modification time (UTC wall clock); ``doc_id``
+    a stable 64-bit hash of the key.  The body is parsed later with the
+    declared document schema, so a truncated file is kept and quarantined
+    rather than lost.
+    """
+    base = _path_part(path)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").load(path)
+    key = F.regexp_extract("path", "^(?:[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?)?" + re.escape(base) + "/(.*)$", 1)
+    out = files.select(
+        F.xxhash64(key).alias("doc_id"),
+        F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), F.expr(EPOCH_NTZ)).alias("landed_at"),
+        key.alias("src_key"),
+        F.col("content").cast("string").alias("body"),
+    )
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in FORECAST_DOCS.fields])

@@ -71,3 +71,13 @@ def test_clashing_payload_is_rejected(spark):
     left = spark.createDataFrame([(1.0, 5)], "k double, p int")
     with pytest.raises(ValueError):
         asof_nearest(left, right, key="k")
+
+
+def test_area_rows_are_hours_times_the_area_domain(spark):
+    from tests.conftest import data_dir
+    from cabcast.plans import forecast as fp
+
+    folder = data_dir("sf0.001")
+    hours = fp.latest_hours(fp.FC.valid_documents(fp.load_documents(spark, folder))).where("crit IS NOT NULL").count()
+    domain = fp.area_domain(spark, folder).count()
+    assert fp.area_forecast(spark, folder).count() == hours * domain

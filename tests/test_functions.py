@@ -113,3 +113,27 @@ def test_metric_label_rounding_and_nulls(spark):
         "<br>$0.12/mile<br>$2.67/minute<br>$-1.50/ride<br>2 rides/hour",
         None,
     ]
+
+
+def test_rounding_and_rain_rule_options(spark):
+    temps = _one(spark, temperature_bin(F.col("t"), halves_to_even=True), "t double", [(45.0,), (55.0,)])
+    assert temps == [40.0, 60.0]
+    rain = _one(spark, forecast_rain_bin(F.col("p"), "classes"), "p double", [(0.0,), (0.1,), (0.4,)])
+    assert rain == [0.0, 0.2, 1.0]
+
+
+def test_landed_document_files_are_read_whole(spark, scratch):
+    import os
+
+    from cabcast.sources.files import scan_landed_documents
+
+    os.makedirs(f"{scratch}/2020/01", exist_ok=True)
+    # Made-up documents for the test; the second one is deliberately truncated.
+    with open(f"{scratch}/2020/01/a.json", "w") as fh:
+        fh.write('{"timezone_offset": -21600,\\n "current": {"dt": 1, "temp": 30.0}, "hourly": []}')
+    with open(f"{scratch}/2020/01/b.json", "w") as fh:
+        fh.write('{"timezone_offset": -21600, "curr')
+    rows = {r["src_key"]: r for r in scan_landed_documents(spark, scratch).collect()}
+    assert set(rows) == {"2020/01/a.json", "2020/01/b.json"}
+    assert rows["2020/01/b.json"]["body"].endswith('"curr')
+    assert rows["2020/01/a.json"]["doc_id"] != rows["2020/01/b.json"]["doc_id"]

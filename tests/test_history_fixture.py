@@ -83,3 +83,16 @@ def test_area_rides_sum_to_city_rides(spark):
     mismatched = city.join(area, city.startrnd.eqNullSafe(area.startrnd), "full").where(
         ~F.col("city").eqNullSafe(F.col("area")))
     assert mismatched.count() == 0
+
+
+def test_history_counts_every_joined_hour(spark):
+    from tests.conftest import data_dir
+    from cabcast.operators import history as H
+    from cabcast.operators import weather as W
+    from cabcast.plans.history import hourly_partials, load_trips, load_weather, trip_objects
+
+    folder = data_dir("sf0.001")
+    trips, weather = trip_objects(load_trips(spark, folder)), load_weather(spark, folder)
+    joined = H.hourly_weather_join(TR.hourly_city_metrics(hourly_partials(trips)), W.binned_weather(weather))
+    city, _ = history_tables(trips, weather)
+    assert city.agg({"avged_over": "sum"}).first()[0] == joined.count()
