@@ -12,7 +12,7 @@ distinct envelope, never per document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcast.functions.calendar import hour_of_day, iso_weekday
@@ -173,16 +173,26 @@ def area_domains(area_candidates: DataFrame) -> DataFrame:
 
 
 def _tag_envelope(hours: DataFrame, use_envelope: bool) -> tuple[DataFrame, DataFrame | None]:
+    """Hours tagged with their document's envelope (column ``env``), and the distinct envelopes.
+
+    The envelope is a window aggregate over each document's own hours (at most
+    49 rows), so no join back to a per-document table is needed.
+    """
     if not use_envelope:
         return hours.withColumn("env", F.lit(0)), None
-    env = envelopes(hours)
-    tagged = hours.join(env, "doc_id").withColumn("env", F.struct(*[F.col(c) for c in ENVELOPE_FIELDS])).drop(*ENVELOPE_FIELDS)
-    return tagged, env.select(*ENVELOPE_FIELDS).distinct()
+    doc = Window.partitionBy("doc_id")
+    env = F.struct(
+        F.min("trnd").over(doc).alias("t_min"), F.max("trnd").over(doc).alias("t_max"),
+        F.min("day").over(doc).alias("d_min"), F.max("day").over(doc).alias("d_max"),
+    )
+    tagged = hours.withColumn("env", env)
+    return tagged, tagged.select("env.*").distinct()
 
 
 def predictions(
-    hours: DataFrame, city_history: DataFrame, area_history: DataFrame, use_envelope: bool = True
-) -> tuple[DataFrame, DataFrame]:
+    hours: DataFrame, city_history: DataFrame | None, area_history: DataFrame | None, use_envelope: bool = True,
+    grains: tuple[str, ...] = ("city", "area"),
+) -> tuple[DataFrame | None, DataFrame | None]:
     """City and area predictions for every document in ``hours``.
 
     Returns ``(city, area)``.  Both carry doc_id, pos, the forecast's time,
@@ -195,22 +205,30 @@ def predictions(
     integer between the lowest and highest numeric candidate area, gaps
     included; an area without candidates gets null metrics, and a document
     without any numeric candidate area gets no area rows.
+
+    ``grains`` names the grains to compute; the other is returned as None.
     """
     tagged, distinct_env = _tag_envelope(hours, use_envelope)
     left = tagged.select("env", "doc_id", "pos", *FORECAST_OUT)
-    city_keyed = with_match_key(city_history)
-    area_keyed = with_match_key(area_history)
-    if use_envelope:
-        city_cand = within_envelope(city_keyed, distinct_env)
-        area_cand = within_envelope(area_keyed, distinct_env)
-    else:
-        city_cand = city_keyed.withColumn("env", F.lit(0))
-        area_cand = area_keyed.withColumn("env", F.lit(0))
-
-    city = asof_nearest(
-        left, city_cand.select("env", "crit", *METRIC_NAMES), key="crit", by=["env"], match_col="match_crit"
-    )
 
+    def candidates(history: DataFrame) -> DataFrame:
+        keyed = with_match_key(history)
+        if use_envelope:
+            return within_envelope(keyed, distinct_env)
+        return keyed.withColumn("env", F.lit(0))
+
+    city = area = None
+    if "city" in grains:
+        city_cand = candidates(city_history)
+        city = asof_nearest(
+            left, city_cand.select("env", "crit", *METRIC_NAMES), key="crit", by=["env"], match_col="match_crit"
+        ).drop("env")
+    if "area" in grains:
+        area = _area_predictions(left, candidates(area_history))
+    return city, area
+
+
+def _area_predictions(left: DataFrame, area_cand: DataFrame) -> DataFrame:
     domains = area_domains(area_cand)
     area_left = left.join(domains, "env").select(
         "env", "doc_id", "pos", *FORECAST_OUT,
@@ -220,4 +238,4 @@ def predictions(
         "env", area_number(F.col("comm_pick")).alias("comm_pick"), "crit", *METRIC_NAMES
     ).where(F.col("comm_pick").isNotNull())
     area = asof_nearest(area_left, area_right, key="crit", by=["env", "comm_pick"], match_col="match_crit")
-    return city.drop("env"), area.drop("env")
+    return area.drop("env")

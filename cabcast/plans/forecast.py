@@ -26,14 +26,15 @@ def latest_hours(valid: DataFrame) -> DataFrame:
 
 
 def forecast_tables(
-    hours: DataFrame, city_history: DataFrame, area_history: DataFrame, use_envelope: bool = True, keep_doc: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """(city forecast, area forecast) in their published column layout."""
-    city, area = FC.predictions(hours, city_history, area_history, use_envelope)
+    hours: DataFrame, city_history: DataFrame | None, area_history: DataFrame | None,
+    use_envelope: bool = True, keep_doc: bool = False, grains: tuple[str, ...] = ("city", "area"),
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """(city forecast, area forecast) in their published column layout; a grain not asked for is None."""
+    city, area = FC.predictions(hours, city_history, area_history, use_envelope, grains)
     lead = ["doc_id"] if keep_doc else []
     return (
-        city.select(*lead, *[f.name for f in CITY_FORECAST.fields]),
-        area.select(*lead, *[f.name for f in AREA_FORECAST.fields]),
+        city.select(*lead, *[f.name for f in CITY_FORECAST.fields]) if city is not None else None,
+        area.select(*lead, *[f.name for f in AREA_FORECAST.fields]) if area is not None else None,
     )
 
 
@@ -76,11 +77,14 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.valid_documents(load_documents(spark, data_dir))
 
 
-def _latest_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(latest document's hours, city history, area history), lazily."""
+def _latest_history(
+    spark: SparkSession, data_dir: str, grains: tuple[str, ...] = ("city", "area")
+) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
+    """(latest document's hours, city history, area history), lazily; a grain not asked for is None."""
     trips = HP.trip_objects(HP.load_trips(spark, data_dir))
     city_h, area_h = HP.history_tables(trips, HP.load_weather(spark, data_dir))
-    return latest_hours(_valid(spark, data_dir)), city_h, area_h
+    return (latest_hours(_valid(spark, data_dir)),
+            city_h if "city" in grains else None, area_h if "area" in grains else None)
 
 
 def forecast_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,34 +164,34 @@ def area_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     return dom.select(F.explode(F.sequence("a_min", "a_max")).alias("comm_pick"))
 
 
-def _all_hours_unfiltered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _all_hours_unfiltered(spark: SparkSession, data_dir: str, grains: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
     trips = HP.trip_objects(HP.load_trips(spark, data_dir))
     city_h, area_h = HP.history_tables(trips, HP.load_weather(spark, data_dir))
     hours = FC.forecast_hours(_valid(spark, data_dir))
-    return FC.predictions(hours, city_h, area_h, use_envelope=False)
+    return FC.predictions(hours, city_h, area_h, use_envelope=False, grains=grains)
 
 
 def asof_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every forecast hour of every valid document matched to the nearest city history row."""
-    city, _ = _all_hours_unfiltered(spark, data_dir)
+    city, _ = _all_hours_unfiltered(spark, data_dir, ("city",))
     return city.select("doc_id", "pos", "crit", "match_crit", *METRIC_NAMES)
 
 
 def asof_nearest_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every forecast hour of every valid document matched within each area of the history."""
-    _, area = _all_hours_unfiltered(spark, data_dir)
+    _, area = _all_hours_unfiltered(spark, data_dir, ("area",))
     return area.select("doc_id", "comm_pick", "pos", "crit", "match_crit", *METRIC_NAMES)
 
 
 def city_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """City-wide predictions for the latest document."""
-    city, _ = forecast_tables(*_latest_history(spark, data_dir))
+    city, _ = forecast_tables(*_latest_history(spark, data_dir, ("city",)), grains=("city",))
     return city
 
 
 def area_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-area predictions for the latest document."""
-    _, area = forecast_tables(*_latest_history(spark, data_dir))
+    _, area = forecast_tables(*_latest_history(spark, data_dir, ("area",)), grains=("area",))
     return area
 
 

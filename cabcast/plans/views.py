@@ -26,28 +26,35 @@ def _forecasts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return FP.forecast_tables(*FP._latest_history(spark, data_dir))
 
 
+def _times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city forecast's times without computing it: every hour of the latest document with a match key."""
+    hours = FP.latest_hours(FP._valid(spark, data_dir))
+    return hours.where(hours["crit"].isNotNull()).select("time")
+
+
+def _area_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    hours, _, area_h = FP._latest_history(spark, data_dir, grains=("area",))
+    return FP.forecast_tables(hours, None, area_h, grains=("area",))[1]
+
+
 def time_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selectable forecast times in order; the first is labelled 'now'."""
-    city, _ = _forecasts(spark, data_dir)
-    return V.time_options(city)
+    return V.time_options(_times(spark, data_dir))
 
 
 def forecast_caption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map caption for every time option and map metric."""
-    city, _ = _forecasts(spark, data_dir)
-    return V.forecast_captions(V.time_options(city))
+    return V.forecast_captions(V.time_options(_times(spark, data_dir)))
 
 
 def metric_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hover text of every area prediction."""
-    _, area = _forecasts(spark, data_dir)
-    return V.metric_labels(area)
+    return V.metric_labels(_area_forecast(spark, data_dir))
 
 
 def metric_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared colour range of each map metric."""
-    _, area = _forecasts(spark, data_dir)
-    return V.metric_ranges(area)
+    return V.metric_ranges(_area_forecast(spark, data_dir))
 
 
 def city_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,15 +71,15 @@ def city_series_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boundary_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area predictions with their boundary polygon."""
-    _, area = _forecasts(spark, data_dir)
+    area = _area_forecast(spark, data_dir)
     joined = V.boundary_join(area, load_boundaries(spark, data_dir))
     return joined.select("comm_pick", "time", "community", "geometry")
 
 
 def area_snapshot(spark: SparkSession, data_dir: str, position: int = DEFAULT_POSITION) -> DataFrame:
     """Area predictions at one time option (the earliest by default)."""
-    city, area = _forecasts(spark, data_dir)
-    snap = V.at_position(area, V.time_options(city), position)
+    area = _area_forecast(spark, data_dir)
+    snap = V.at_position(area, V.time_options(_times(spark, data_dir)), position)
     return snap.select("comm_pick", "time", "taxis", "d_hr_cab", "d_mile", "d_min", "rides", "d_ride", "avged_over")
 
 
@@ -80,5 +87,6 @@ def area_map_view(
     spark: SparkSession, data_dir: str, position: int = DEFAULT_POSITION, metric: str = DEFAULT_METRIC
 ) -> DataFrame:
     """Map rows for one time option and metric: value, label, colour range, caption, polygon."""
-    city, area = _forecasts(spark, data_dir)
-    return V.area_map_view(area, V.time_options(city), load_boundaries(spark, data_dir), position, metric)
+    area = _area_forecast(spark, data_dir)
+    options = V.time_options(_times(spark, data_dir))
+    return V.area_map_view(area, options, load_boundaries(spark, data_dir), position, metric)

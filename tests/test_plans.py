@@ -46,6 +46,9 @@ def test_trips_are_reduced_before_the_first_shuffle(spark):
 
 
 def test_area_plan_does_not_grow_with_the_number_of_areas(spark):
-    plan = _plan(fp.area_forecast(spark, data_dir("sf0.001")))
-    # One partitioned window pair for every area, not one join per area.
-    assert plan.count("Window ") <= 4
+    # The data sets hold different numbers of areas; one partitioned window
+    # serves all of them, so the plans have the same operators.
+    small = _plan(fp.area_forecast(spark, data_dir("sf0.001")))
+    large = _plan(fp.area_forecast(spark, data_dir("sf0.01")))
+    for op in ("Window ", "Exchange", "Join", "Union"):
+        assert small.count(op) == large.count(op)
