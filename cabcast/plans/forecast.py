@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cabcast.functions.calendar import hour_floor
 from cabcast.operators import forecast as FC
+from cabcast.operators import trips as TR
 from cabcast.plans import history as HP
 from cabcast.schemas import AREA_FORECAST, CITY_FORECAST, FORECAST_DOCS, METRIC_NAMES
 from cabcast.sources.files import read_table
@@ -230,3 +232,40 @@ def forecast_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank of every published prediction row in reading order."""
     hours, city_h, area_h = _latest_history(spark, data_dir)
     return ordered(published_union(*forecast_tables(hours, city_h, area_h)))
+
+
+def backtest(city_predictions: DataFrame, observed_hourly: DataFrame) -> DataFrame:
+    """Per document: how far its city predictions were from the hourly city metrics observed.
+
+    ``city_predictions`` carries doc_id, time, rides and d_hr_cab; each
+    forecast time is compared with the observed metrics of the hour it falls
+    in.  Hours without observations are left out.  Output: doc_id, hours,
+    rides_mae, rides_bias (predicted minus observed) and d_hr_cab_mae.
+    """
+    pred = city_predictions.select("doc_id", hour_floor(F.col("time")).alias("hour_start"),
+                                   F.col("rides").alias("pred_rides"), F.col("d_hr_cab").alias("pred_d_hr_cab"))
+    obs = observed_hourly.select(F.col("startrnd").alias("hour_start"), F.col("rides").alias("obs_rides"),
+                                 F.col("d_hr_cab").alias("obs_d_hr_cab"))
+    pairs = pred.join(obs, "hour_start").where(F.col("pred_rides").isNotNull())
+    return pairs.groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.avg(F.abs(F.col("pred_rides") - F.col("obs_rides"))).alias("rides_mae"),
+        F.avg(F.col("pred_rides") - F.col("obs_rides")).alias("rides_bias"),
+        F.avg(F.abs(F.col("pred_d_hr_cab") - F.col("obs_d_hr_cab"))).alias("d_hr_cab_mae"),
+    )
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of every valid document's city predictions against the hours later observed.
+
+    Each document is predicted as if it were the latest (its own envelope).
+    The history is built from all trip objects, including the hours being
+    compared, so this measures how well the analog matching fits rather than a
+    held-out error.
+    """
+    trips = HP.trip_objects(HP.load_trips(spark, data_dir))
+    partials = HP.hourly_partials(trips)
+    city_h, _ = HP.history_from_partials(partials, HP.load_weather(spark, data_dir))
+    hours = FC.forecast_hours(_valid(spark, data_dir))
+    city, _ = forecast_tables(hours, city_h, None, keep_doc=True, grains=("city",))
+    return backtest(city, TR.hourly_city_metrics(partials))

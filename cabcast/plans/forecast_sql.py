@@ -5,7 +5,7 @@ found by brute force - every candidate ranked by distance, then key - so the
 SQL shares no logic with the window-based join of the library.
 """
 
-from cabcast.plans.history_sql import AREA_HISTORY_SQL, CITY_HISTORY_SQL
+from cabcast.plans.history_sql import AREA_HISTORY_SQL, CITY_HISTORY_SQL, hourly_sql, TRIP_OBJECTS
 
 _NUM = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 
@@ -207,3 +207,12 @@ SELECT grain, CAST(row_number() OVER (PARTITION BY grain ORDER BY comm_pick NULL
        comm_pick, time
 FROM ({FORECAST_UPDATE_SQL}) u
 """
+
+FORECAST_BACKTEST_SQL = f"""
+SELECT p.doc_id, count(*) AS hours, avg(abs(p.rides - o.rides)) AS rides_mae, avg(p.rides - o.rides) AS rides_bias,
+       avg(abs(p.d_hr_cab - o.d_hr_cab)) AS d_hr_cab_mae
+FROM ({_city_match(_HOURS, _in_envelope(CITY_HISTORY_SQL, _HOURS))}) p
+JOIN ({hourly_sql("startrnd", TRIP_OBJECTS)}) o ON date_trunc('hour', p.time) = o.startrnd
+WHERE p.rides IS NOT NULL
+GROUP BY p.doc_id
+"""

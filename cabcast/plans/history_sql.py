@@ -78,7 +78,7 @@ FROM weather_obs
 BINNED_WEATHER_SQL = _BINNED
 
 
-def _hourly(keys: str, source: str = "trips") -> str:
+def hourly_sql(keys: str, source: str = "trips") -> str:
     return f"""
 SELECT {keys}, count(DISTINCT taxi) AS taxis, sum(total) AS sum_fares,
        avg(permile) AS avg_permile, avg(permin) AS avg_permin, count(*) AS rides,
@@ -87,8 +87,8 @@ FROM ({_clean(source)}) c GROUP BY {keys}
 """
 
 
-HOURLY_AREA_METRICS_SQL = _hourly("startrnd, comm_pick")
-HOURLY_CITY_METRICS_SQL = _hourly("startrnd")
+HOURLY_AREA_METRICS_SQL = hourly_sql("startrnd, comm_pick")
+HOURLY_CITY_METRICS_SQL = hourly_sql("startrnd")
 
 HOURLY_RATIOS_SQL = f"""
 SELECT 'city' AS grain, startrnd, CAST(NULL AS VARCHAR) AS comm_pick, d_hr_cab, avg_perride
@@ -107,7 +107,7 @@ SELECT 'area', h.comm_pick, {_JOIN_COLS}
 FROM ({HOURLY_AREA_METRICS_SQL}) h JOIN ({_BINNED}) w ON h.startrnd = w.timernd
 """
 
-_TRIP_OBJECTS = "(SELECT * FROM trips WHERE starts_with(src_key, 'taxi') AND suffix(src_key, '.csv'))"
+TRIP_OBJECTS = "(SELECT * FROM trips WHERE starts_with(src_key, 'taxi') AND suffix(src_key, '.csv'))"
 
 _HISTORY_AGGS = """avg(taxis) AS taxis, avg(d_hr_cab) AS d_hr_cab, avg(avg_permile) AS d_mile,
        avg(avg_permin) AS d_min, avg(rides) AS rides, avg(avg_perride) AS d_ride, count(*) AS avged_over"""
@@ -119,13 +119,13 @@ def _history(source: str, by_area: bool) -> str:
     group = "trnd, prnd, day, hour" + (", comm_pick" if by_area else "")
     return f"""
 SELECT w.trnd, w.prnd, w.day, w.hour, {area}{_HISTORY_AGGS}
-FROM ({_hourly(keys, source)}) h JOIN ({_BINNED}) w ON h.startrnd = w.timernd
+FROM ({hourly_sql(keys, source)}) h JOIN ({_BINNED}) w ON h.startrnd = w.timernd
 GROUP BY {"w.trnd, w.prnd, w.day, w.hour" + (", h.comm_pick" if by_area else "")}
 """
 
 
-CITY_HISTORY_SQL = _history(_TRIP_OBJECTS, by_area=False)
-AREA_HISTORY_SQL = _history(_TRIP_OBJECTS, by_area=True)
+CITY_HISTORY_SQL = _history(TRIP_OBJECTS, by_area=False)
+AREA_HISTORY_SQL = _history(TRIP_OBJECTS, by_area=True)
 
 
 def history_union_sql(source: str) -> str:
@@ -139,7 +139,7 @@ FROM ({_history(source, True)}) a
 """
 
 
-HISTORY_BUILD_SQL = history_union_sql(_TRIP_OBJECTS)
+HISTORY_BUILD_SQL = history_union_sql(TRIP_OBJECTS)
 HISTORY_TABLE_READ_SQL = HISTORY_BUILD_SQL
 
 PERIOD_REPLACE_SQL = """

@@ -66,6 +66,7 @@ CASES = [
     (vp.boundary_join, vs.BOUNDARY_JOIN_SQL),
     (vp.area_snapshot, vs.AREA_SNAPSHOT_SQL),
     (vp.area_map_view, vs.AREA_MAP_VIEW_SQL),
+    (fp.forecast_backtest, fs.FORECAST_BACKTEST_SQL),
 ]
 
 DATA_SETS = [name for name in ("sf0.001", "odd") if os.path.isdir(data_dir(name))]
