@@ -12,7 +12,7 @@ distinct envelope, never per document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcast.functions.calendar import hour_of_day, iso_weekday
@@ -35,7 +35,7 @@ def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     )
 
 
-def validation_reason() -> F.Column:
+def validation_reason() -> Column:
     """First failed check of a parsed document, or null when it is usable."""
     doc = F.col("doc")
     return (
@@ -157,7 +157,7 @@ def within_envelope(history: DataFrame, envelope: DataFrame) -> DataFrame:
     return joined.where(F.col("trnd").between(F.col("env.t_min"), F.col("env.t_max")))
 
 
-def area_number(comm_pick: F.Column) -> F.Column:
+def area_number(comm_pick: Column) -> Column:
     """Area text read as an integer; null and non-numeric text give null."""
     return comm_pick.try_cast("int")
 

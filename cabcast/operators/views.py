@@ -6,7 +6,7 @@ inputs are bounded by the forecast horizon times the number of areas.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcast.functions.text import (
@@ -40,7 +40,7 @@ def time_options(city_forecast: DataFrame, by: list[str] | None = None) -> DataF
     return numbered.select(*by, "pos", "time", label.alias("label"))
 
 
-def _metric_names() -> F.Column:
+def _metric_names() -> Column:
     return F.array(*[F.struct(F.lit(m).alias("metric"), F.lit(METRIC_DISPLAY_NAMES[m]).alias("name")) for m in MAP_METRICS])
 
 
@@ -80,7 +80,7 @@ def metric_ranges(area_forecast: DataFrame) -> DataFrame:
     hi_p = F.when(F.col("metric") == "rides", F.lit(RIDES_UPPER_QUANTILE)).otherwise(F.lit(RANGE_QUANTILES[1]))
     ranked = ranked.withColumn("_plo", lo_p).withColumn("_phi", hi_p)
 
-    def quantile(p: F.Column) -> F.Column:
+    def quantile(p: Column) -> Column:
         pos = p * (F.col("_n") - 1)
         below, above = F.floor(pos), F.ceil(pos)
         t = pos - below

@@ -75,17 +75,18 @@ def run_forecast_update(docs: DataFrame, history_store: TableStore, out_store: T
 
 # ---------------------------------------------------------------- named queries
 
-def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable forecast documents of a data folder, parsed."""
     return FC.valid_documents(load_documents(spark, data_dir))
 
 
-def _latest_history(
+def latest_inputs(
     spark: SparkSession, data_dir: str, grains: tuple[str, ...] = ("city", "area")
 ) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
     """(latest document's hours, city history, area history), lazily; a grain not asked for is None."""
     trips = HP.trip_objects(HP.load_trips(spark, data_dir))
     city_h, area_h = HP.history_tables(trips, HP.load_weather(spark, data_dir))
-    return (latest_hours(_valid(spark, data_dir)),
+    return (latest_hours(valid_docs(spark, data_dir)),
             city_h if "city" in grains else None, area_h if "area" in grains else None)
 
 
@@ -107,7 +108,7 @@ def write_quarantine(docs: DataFrame, path: str) -> None:
 
 
 def forecast_doc_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdict per document; invalid ones are also written to a quarantine folder."""
+    """Verdict per document; invalid ones are also appended to a quarantine folder."""
     docs = load_documents(spark, data_dir)
     write_quarantine(docs, f"{default_store_root(spark, 'forecast_doc_validation')}/quarantine")
     return document_validation(docs)
@@ -115,42 +116,42 @@ def forecast_doc_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_forecast_doc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid document all single-document predictions use."""
-    return FC.latest_document(_valid(spark, data_dir)).select("doc_id", "landed_at", "fetch_dt")
+    return FC.latest_document(valid_docs(spark, data_dir)).select("doc_id", "landed_at", "fetch_dt")
 
 
 def forecast_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per reading of every valid document."""
-    return FC.readings(_valid(spark, data_dir))
+    return FC.readings(valid_docs(spark, data_dir))
 
 
 def forecast_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local wall-clock time of every reading."""
-    return FC.forecast_hours(_valid(spark, data_dir)).select("doc_id", "pos", "time")
+    return FC.forecast_hours(valid_docs(spark, data_dir)).select("doc_id", "pos", "time")
 
 
 def forecast_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature and rain bins of every reading, forecast-side rules."""
-    return FC.forecast_hours(_valid(spark, data_dir)).select("doc_id", "pos", "tdry", "precip", "trnd", "prnd")
+    return FC.forecast_hours(valid_docs(spark, data_dir)).select("doc_id", "pos", "tdry", "precip", "trnd", "prnd")
 
 
 def match_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match key of every reading."""
-    return FC.forecast_hours(_valid(spark, data_dir)).select("doc_id", "pos", "crit")
+    return FC.forecast_hours(valid_docs(spark, data_dir)).select("doc_id", "pos", "crit")
 
 
 def forecast_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast-hours table of every valid document."""
-    return FC.forecast_hours(_valid(spark, data_dir))
+    return FC.forecast_hours(valid_docs(spark, data_dir))
 
 
 def forecast_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature-bin and weekday range of every valid document."""
-    return FC.envelopes(FC.forecast_hours(_valid(spark, data_dir)))
+    return FC.envelopes(FC.forecast_hours(valid_docs(spark, data_dir)))
 
 
 def history_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """History rows inside the latest document's envelope, both grains, with their match key."""
-    hours, city_h, area_h = _latest_history(spark, data_dir)
+    hours, city_h, area_h = latest_inputs(spark, data_dir)
     env = FC.envelopes(hours).drop("doc_id")
     city = FC.within_envelope(city_h, env).drop("env")
     area = FC.within_envelope(area_h, env).drop("env")
@@ -159,7 +160,7 @@ def history_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas the latest area forecast covers: every integer between the lowest and highest candidate area."""
-    hours, _, area_h = _latest_history(spark, data_dir)
+    hours, _, area_h = latest_inputs(spark, data_dir)
     env = FC.envelopes(hours).drop("doc_id")
     cand = FC.within_envelope(area_h, env)
     dom = FC.area_domains(cand)
@@ -169,7 +170,7 @@ def area_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 def _all_hours_unfiltered(spark: SparkSession, data_dir: str, grains: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
     trips = HP.trip_objects(HP.load_trips(spark, data_dir))
     city_h, area_h = HP.history_tables(trips, HP.load_weather(spark, data_dir))
-    hours = FC.forecast_hours(_valid(spark, data_dir))
+    hours = FC.forecast_hours(valid_docs(spark, data_dir))
     return FC.predictions(hours, city_h, area_h, use_envelope=False, grains=grains)
 
 
@@ -187,13 +188,13 @@ def asof_nearest_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """City-wide predictions for the latest document."""
-    city, _ = forecast_tables(*_latest_history(spark, data_dir, ("city",)), grains=("city",))
+    city, _ = forecast_tables(*latest_inputs(spark, data_dir, ("city",)), grains=("city",))
     return city
 
 
 def area_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-area predictions for the latest document."""
-    _, area = forecast_tables(*_latest_history(spark, data_dir, ("area",)), grains=("area",))
+    _, area = forecast_tables(*latest_inputs(spark, data_dir, ("area",)), grains=("area",))
     return area
 
 
@@ -211,14 +212,14 @@ def forecast_multi_doc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for every valid document at once, each with its own envelope and area domain."""
     trips = HP.trip_objects(HP.load_trips(spark, data_dir))
     city_h, area_h = HP.history_tables(trips, HP.load_weather(spark, data_dir))
-    hours = FC.forecast_hours(_valid(spark, data_dir))
+    hours = FC.forecast_hours(valid_docs(spark, data_dir))
     city, area = forecast_tables(hours, city_h, area_h, keep_doc=True)
     return published_union(city, area, keep_doc=True)
 
 
 def forecast_unfiltered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for the latest document with every history row a candidate."""
-    hours, city_h, area_h = _latest_history(spark, data_dir)
+    hours, city_h, area_h = latest_inputs(spark, data_dir)
     return published_union(*forecast_tables(hours, city_h, area_h, use_envelope=False))
 
 
@@ -230,7 +231,7 @@ def ordered(published: DataFrame) -> DataFrame:
 
 def forecast_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank of every published prediction row in reading order."""
-    hours, city_h, area_h = _latest_history(spark, data_dir)
+    hours, city_h, area_h = latest_inputs(spark, data_dir)
     return ordered(published_union(*forecast_tables(hours, city_h, area_h)))
 
 
@@ -266,6 +267,6 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = HP.trip_objects(HP.load_trips(spark, data_dir))
     partials = HP.hourly_partials(trips)
     city_h, _ = HP.history_from_partials(partials, HP.load_weather(spark, data_dir))
-    hours = FC.forecast_hours(_valid(spark, data_dir))
+    hours = FC.forecast_hours(valid_docs(spark, data_dir))
     city, _ = forecast_tables(hours, city_h, None, keep_doc=True, grains=("city",))
     return backtest(city, TR.hourly_city_metrics(partials))

@@ -22,18 +22,19 @@ def load_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "area_bounds", AREA_BOUNDS)
 
 
-def _forecasts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return FP.forecast_tables(*FP._latest_history(spark, data_dir))
+def _city_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    hours, city_h, _ = FP.latest_inputs(spark, data_dir, grains=("city",))
+    return FP.forecast_tables(hours, city_h, None, grains=("city",))[0]
 
 
 def _times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city forecast's times without computing it: every hour of the latest document with a match key."""
-    hours = FP.latest_hours(FP._valid(spark, data_dir))
+    hours = FP.latest_hours(FP.valid_docs(spark, data_dir))
     return hours.where(hours["crit"].isNotNull()).select("time")
 
 
 def _area_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    hours, _, area_h = FP._latest_history(spark, data_dir, grains=("area",))
+    hours, _, area_h = FP.latest_inputs(spark, data_dir, grains=("area",))
     return FP.forecast_tables(hours, None, area_h, grains=("area",))[1]
 
 
@@ -59,14 +60,12 @@ def metric_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """City forecast chart data, one row per time."""
-    city, _ = _forecasts(spark, data_dir)
-    return V.city_series(city)
+    return V.city_series(_city_forecast(spark, data_dir))
 
 
 def city_series_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """City forecast chart data, one row per time and series."""
-    city, _ = _forecasts(spark, data_dir)
-    return V.city_series_long(city)
+    return V.city_series_long(_city_forecast(spark, data_dir))
 
 
 def boundary_join(spark: SparkSession, data_dir: str) -> DataFrame:
