@@ -21,6 +21,8 @@ TRIP_PREFIX, TRIP_SUFFIX = "taxi", ".csv"
 REFRESHED_PERIOD = "taxi/trips_2020.csv"
 CITY_TABLE, AREA_TABLE = "cityhistory", "areahistory"
 HISTORY_COLUMNS = ["grain", "comm_pick", "trnd", "prnd", "day", "hour", *METRIC_NAMES]
+CITY_COLUMNS = [f.name for f in CITY_HISTORY.fields]
+AREA_COLUMNS = [f.name for f in AREA_HISTORY.fields]
 
 
 def load_trips(spark: SparkSession, data_dir: str, table: str = "trips") -> DataFrame:
@@ -53,10 +55,7 @@ def history_from_partials(partials: DataFrame, weather: DataFrame) -> tuple[Data
         H.hourly_weather_join(TR.hourly_area_metrics(partials), binned, ["comm_pick"]), by_area=True
     )
     city = H.history_by_condition(H.hourly_weather_join(TR.hourly_city_metrics(partials), binned), by_area=False)
-    return (
-        city.select(*[f.name for f in CITY_HISTORY.fields]),
-        area.select(*[f.name for f in AREA_HISTORY.fields]),
-    )
+    return city.select(*CITY_COLUMNS), area.select(*AREA_COLUMNS)
 
 
 def history_union(city: DataFrame, area: DataFrame) -> DataFrame:

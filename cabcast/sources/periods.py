@@ -25,6 +25,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("period", T.StringType(), True),
     T.StructField("run_id", T.StringType(), False),
     T.StructField("committed_ns", T.LongType(), False),
+    T.StructField("tag", T.StringType(), True),
 ])
 
 
@@ -39,8 +40,11 @@ class PeriodStore:
     def _hash(self) -> F.Column:
         return F.sha1(F.coalesce(F.col(self.period_col), F.lit("")))
 
-    def write(self, rows: DataFrame) -> str:
-        """Store ``rows``; every period present in them is replaced by exactly these rows."""
+    def write(self, rows: DataFrame, tag: str | None = None) -> str:
+        """Store ``rows``; every period present in them is replaced by exactly these rows.
+
+        ``tag`` is recorded with the commit (see ``has_tag``).
+        """
         run_id = new_run_id()
         run_path = f"{self.root}/run={run_id}"
         rows.withColumn(PERIOD_DIR, self._hash()).write.mode("overwrite").partitionBy(PERIOD_DIR).parquet(run_path)
@@ -49,7 +53,7 @@ class PeriodStore:
         written = self.spark.read.parquet(run_path).select(PERIOD_DIR, self.period_col)
         periods = written.distinct().collect()
         now = time.time_ns()
-        commits = [(p[PERIOD_DIR], p[self.period_col], run_id, now) for p in periods]
+        commits = [(p[PERIOD_DIR], p[self.period_col], run_id, now, tag) for p in periods]
         if commits:
             self.spark.createDataFrame(commits, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
                 f"{self.root}/{COMMITS}"
@@ -58,9 +62,26 @@ class PeriodStore:
 
     replace = write
 
-    def read(self, schema: T.StructType) -> DataFrame:
-        """The current rows of every period, read with ``schema``."""
-        log = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/{COMMITS}")
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/{COMMITS}")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+
+    def has_tag(self, tag: str) -> bool:
+        """Whether a commit carried ``tag`` (a write that already happened)."""
+        log = self._log()
+        return log is not None and not log.where(F.col("tag") == tag).limit(1).isEmpty()
+
+    def read(self, schema: T.StructType, periods: list[str] | None = None) -> DataFrame:
+        """The current rows of every period (or of the listed ones), read with ``schema``."""
+        log = self._log()
+        if log is None:
+            return self.spark.createDataFrame([], schema)
+        if periods is not None:
+            log = log.where(F.col("period").isin(list(periods)))
         latest = log.groupBy("period_hash").agg(
             F.max(F.struct("committed_ns", "run_id")).alias("c")
         ).select("period_hash", F.col("c.run_id").alias("run_id"))

@@ -1,45 +1,125 @@
 """Hourly metrics and history kept current while trip rows arrive as a stream.
 
-The stream is reduced to per (hour, area, cab) partial sums and ride counts
-in Spark's state store; those partials are exact and mergeable, so a trip that
-arrives long after its hour simply updates that hour's partial.  The state is
-bounded by the active (hour, area, cab) combinations, not by the number of
-trips.  After every micro-batch the complete partial table is turned into the
-published tables: hourly city and area metrics, or both history tables.  A
-restart resumes from the checkpointed state and source offsets, so no row is
-lost or counted twice, and a replayed batch republishes the same tables.
+Each micro-batch of raw trips is cleaned and reduced to per (hour, area, cab)
+partial sums and ride counts.  Those partials are exact and mergeable, so
+they are added into a stored partial table split by month: only the months
+the batch touches are read and rewritten, however old they are, which is how
+late trips update the hours they belong to.  The hourly city and area metrics
+of the touched months are then recomputed from their complete partials and
+replace those months in the stored hourly table.  The history tables are rebuilt from
+the hourly table, whose size grows with the time span and the number of
+areas, not with the number of trips.
+
+Exactly once: every step of a batch is tagged with its batch id.  A replayed
+batch whose partials were already added skips that step; the later steps
+recompute from stored tables and are safe to repeat.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from cabcast.operators import history as H
 from cabcast.operators import trips as TR
+from cabcast.operators import weather as W
 from cabcast.plans import history as HP
 from cabcast.schemas import TRIPS
+from cabcast.sources.periods import PeriodStore
 from cabcast.sources.store import TableStore, new_run_id
 
-HOURLY_CITY_TABLE, HOURLY_AREA_TABLE = "hourly_city", "hourly_area"
+MONTH = "month_key"
+NO_HOUR = "none"
+PARTIAL_SCHEMA = T.StructType([
+    T.StructField("startrnd", T.TimestampNTZType(), True),
+    T.StructField("comm_pick", T.StringType(), True),
+    T.StructField("taxi", T.StringType(), True),
+    T.StructField("sum_total", T.DoubleType(), True),
+    T.StructField("sum_permile", T.DoubleType(), True),
+    T.StructField("sum_permin", T.DoubleType(), True),
+    T.StructField("rides", T.LongType(), True),
+    T.StructField(MONTH, T.StringType(), True),
+])
 HOURLY_COLUMNS = ["grain", "startrnd", "comm_pick", *TR.HOURLY_COLUMNS]
+HOURLY_SCHEMA = T.StructType(
+    [T.StructField("grain", T.StringType(), True), T.StructField("startrnd", T.TimestampNTZType(), True),
+     T.StructField("comm_pick", T.StringType(), True), T.StructField("taxis", T.LongType(), True),
+     T.StructField("sum_fares", T.DoubleType(), True), T.StructField("avg_permile", T.DoubleType(), True),
+     T.StructField("avg_permin", T.DoubleType(), True), T.StructField("rides", T.LongType(), True),
+     T.StructField("d_hr_cab", T.DoubleType(), True), T.StructField("avg_perride", T.DoubleType(), True),
+     T.StructField(MONTH, T.StringType(), True)]
+)
+SUMS = ["sum_total", "sum_permile", "sum_permin", "rides"]
 
 
-def partial_state(trips: DataFrame) -> DataFrame:
-    """Streaming partial sums per (startrnd, comm_pick, taxi) of cleaned trips."""
+def _month_key(hour: Column) -> Column:
+    """Storage period of an hour: its month, or a fixed key for unparseable start times."""
+    return F.coalesce(F.date_format(hour, "yyyy-MM"), F.lit(NO_HOUR))
+
+
+def batch_partials(trips: DataFrame) -> DataFrame:
+    """Per (startrnd, comm_pick, taxi) sums of one batch of raw trips, with their month."""
     clean = TR.clean_trips(trips)
-    return clean.groupBy("startrnd", "comm_pick", "taxi").agg(
+    partials = clean.groupBy("startrnd", "comm_pick", "taxi").agg(
         F.sum("total").alias("sum_total"),
         F.sum("permile").alias("sum_permile"),
         F.sum("permin").alias("sum_permin"),
         F.count(F.lit(1)).alias("rides"),
     )
-
-
-def hourly_union(city: DataFrame, area: DataFrame) -> DataFrame:
-    c = city.select(F.lit("city").alias("grain"), "startrnd", F.lit(None).cast("string").alias("comm_pick"), *TR.HOURLY_COLUMNS)
-    a = area.select(F.lit("area").alias("grain"), "startrnd", "comm_pick", *TR.HOURLY_COLUMNS)
-    return c.unionByName(a)
+    return partials.withColumn(MONTH, _month_key(F.col("startrnd")))
+
+
+def hourly_rows(partials: DataFrame) -> DataFrame:
+    """Hourly metrics of both grains from complete per-cab partials, with their month."""
+    p = partials.repartition("startrnd")
+    city = TR.hourly_city_metrics(p).select(
+        F.lit("city").alias("grain"), "startrnd", F.lit(None).cast("string").alias("comm_pick"), *TR.HOURLY_COLUMNS)
+    area = TR.hourly_area_metrics(p).select(F.lit("area").alias("grain"), "startrnd", "comm_pick", *TR.HOURLY_COLUMNS)
+    return city.unionByName(area).withColumn(MONTH, _month_key(F.col("startrnd")))
+
+
+class TripTables:
+    """Stored per-cab partials and hourly metrics, both split by month, under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.partials = PeriodStore(spark, f"{root.rstrip('/')}/partials", period_col=MONTH)
+        self.hourly = PeriodStore(spark, f"{root.rstrip('/')}/hourly", period_col=MONTH)
+
+    def apply(self, trips: DataFrame, batch_id: int) -> list[str]:
+        """Add one batch of raw trips; returns the months it touched."""
+        fresh = batch_partials(trips).persist()
+        try:
+            # The months one batch touches: a short list.
+            months = [r[MONTH] for r in fresh.select(MONTH).distinct().collect()]
+            if not months:
+                return []
+            tag = f"batch-{batch_id}"
+            if not self.partials.has_tag(tag):
+                old = self.partials.read(PARTIAL_SCHEMA, months)
+                merged = old.unionByName(fresh).groupBy("startrnd", "comm_pick", "taxi", MONTH).agg(
+                    *[F.sum(c).alias(c) for c in SUMS]
+                )
+                self.partials.write(merged, tag=tag)
+            self.hourly.write(hourly_rows(self.partials.read(PARTIAL_SCHEMA, months)), tag=tag)
+            return months
+        finally:
+            fresh.unpersist()
+
+    def hourly_metrics(self) -> DataFrame:
+        """All hourly metrics of both grains."""
+        return self.hourly.read(HOURLY_SCHEMA).select(*HOURLY_COLUMNS)
+
+    def history(self, weather: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """(city history, area history) from the stored hourly metrics."""
+        hourly = self.hourly_metrics()
+        binned = W.binned_weather(weather)
+        city = H.history_by_condition(H.hourly_weather_join(hourly.where(F.col("grain") == "city"), binned), False)
+        area = H.history_by_condition(
+            H.hourly_weather_join(hourly.where(F.col("grain") == "area"), binned, ["comm_pick"]), True)
+        return city.select(*HP.CITY_COLUMNS), area.select(*HP.AREA_COLUMNS)
 
 
 def read_trip_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -49,42 +129,30 @@ def read_trip_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
     return reader.parquet(landing_dir)
 
 
-def _start(state: DataFrame, handle, checkpoint: str, processing_time: str | None, available_now: bool) -> StreamingQuery:
-    writer = state.writeStream.outputMode("complete").foreachBatch(handle).option("checkpointLocation", checkpoint)
+def _start(trips: DataFrame, handle, checkpoint: str, processing_time: str | None, available_now: bool) -> StreamingQuery:
+    writer = trips.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
 def start_hourly_metrics_stream(
-    trips: DataFrame, store: TableStore, checkpoint: str,
+    trips: DataFrame, tables: TripTables, checkpoint: str,
     processing_time: str | None = "5 minutes", available_now: bool = False,
 ) -> StreamingQuery:
-    """Keep the hourly city and area metric tables current from a trip stream."""
-
-    def handle(partials: DataFrame, batch_id: int) -> None:
-        p = partials.repartition("startrnd")
-        store.replace(
-            {HOURLY_CITY_TABLE: TR.hourly_city_metrics(p), HOURLY_AREA_TABLE: TR.hourly_area_metrics(p)},
-            run_id=new_run_id(seq=batch_id), note={"batch_id": batch_id},
-        )
-
-    return _start(partial_state(trips), handle, checkpoint, processing_time, available_now)
+    """Keep the stored hourly city and area metrics current from a trip stream."""
+    return _start(trips, lambda df, bid: tables.apply(df, bid), checkpoint, processing_time, available_now)
 
 
 def start_history_stream(
-    trips: DataFrame, weather: DataFrame, store: TableStore, checkpoint: str,
+    trips: DataFrame, weather: DataFrame, tables: TripTables, store: TableStore, checkpoint: str,
     processing_time: str | None = "1 hour", available_now: bool = False,
 ) -> StreamingQuery:
     """Keep both history tables current from a trip stream; weather is a static table."""
 
-    def handle(partials: DataFrame, batch_id: int) -> None:
-        city, area = HP.history_from_partials(partials.repartition("startrnd"), weather)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        tables.apply(batch, batch_id)
+        city, area = tables.history(weather)
         store.replace({HP.AREA_TABLE: area, HP.CITY_TABLE: city}, run_id=new_run_id(seq=batch_id),
                       note={"batch_id": batch_id})
 
-    return _start(partial_state(HP.trip_objects(trips)), handle, checkpoint, processing_time, available_now)
-
-
-def read_hourly(store: TableStore) -> DataFrame:
-    """The published hourly metrics of both grains as one frame."""
-    return hourly_union(store.read(HOURLY_CITY_TABLE), store.read(HOURLY_AREA_TABLE)).select(*HOURLY_COLUMNS)
+    return _start(HP.trip_objects(trips), handle, checkpoint, processing_time, available_now)
