@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cabcast.functions.calendar import hour_of_day, iso_weekday
 from cabcast.functions.forecast import forecast_rain_bin, forecast_temperature_bin, local_time, match_key
-from cabcast.operators.asof import asof_nearest
+from cabcast.operators.asof import asof_nearest, nearest_for_keys
 from cabcast.schemas import FORECAST_BODY, METRIC_NAMES
 
 HISTORY_KEYS = ["trnd", "prnd", "day", "hour"]
@@ -229,13 +229,20 @@ def predictions(
 
 
 def _area_predictions(left: DataFrame, area_cand: DataFrame) -> DataFrame:
+    """Area predictions: every forecast hour matched within every area of its envelope's domain.
+
+    Only the distinct (envelope, key) pairs are expanded over the domain and
+    matched; the hours are then joined to those answers on (envelope, key),
+    and that one-to-many join produces the (hour, area) rows.  Hours whose
+    envelope has no numeric candidate area find no answers and give no rows.
+    """
     domains = area_domains(area_cand)
-    area_left = left.join(domains, "env").select(
-        "env", "doc_id", "pos", *FORECAST_OUT,
-        F.explode(F.sequence(F.col("a_min"), F.col("a_max"))).alias("comm_pick"),
+    hours = left.where(F.col("crit").isNotNull())
+    keys = hours.select("env", "crit").distinct().join(domains, "env").select(
+        "env", F.explode(F.sequence(F.col("a_min"), F.col("a_max"))).alias("comm_pick"), "crit"
     )
     area_right = area_cand.select(
         "env", area_number(F.col("comm_pick")).alias("comm_pick"), "crit", *METRIC_NAMES
     ).where(F.col("comm_pick").isNotNull())
-    area = asof_nearest(area_left, area_right, key="crit", by=["env", "comm_pick"], match_col="match_crit")
-    return area.drop("env")
+    answers = nearest_for_keys(keys, area_right, "crit", ["env", "comm_pick"], METRIC_NAMES, "match_crit")
+    return hours.join(answers, ["env", "crit"], "inner").drop("env")

@@ -143,18 +143,12 @@ def area_map_view(
     labelled = snap.select(
         "comm_pick", F.col(metric).alias("value"),
         metric_label(F.col("d_mile"), F.col("d_min"), F.col("d_ride"), F.col("rides")).alias("label"),
+        F.lit(metric).alias("metric"),
     )
-    rng = metric_ranges(area_forecast).where(F.col("metric") == metric).select("c_min", "c_max")
-    caption = forecast_captions(options.where(F.col("pos") == F.lit(position))).where(
-        F.col("metric") == metric
-    ).select("caption")
+    # Range and caption are one row per metric; equi-joins on the metric keep
+    # the whole view in one plan, so the shared prediction subtree is reused.
+    ranges = metric_ranges(area_forecast)
+    captions = forecast_captions(options.where(F.col("pos") == F.lit(position))).select("metric", "caption")
     bounds = boundaries.select(area_number(F.col("area_numbe")).alias("comm_pick"), "geometry")
-    out = labelled.join(bounds, "comm_pick", "inner")
-    # rng and caption are single rows; attach them as scalar subqueries.
-    return out.select(
-        "comm_pick", "value", "label",
-        rng.select("c_min").scalar().alias("c_min"),
-        rng.select("c_max").scalar().alias("c_max"),
-        caption.scalar().alias("caption"),
-        "geometry",
-    )
+    out = labelled.join(ranges, "metric").join(captions, "metric", "left").join(bounds, "comm_pick", "inner")
+    return out.select("comm_pick", "value", "label", "c_min", "c_max", "caption", "geometry")
