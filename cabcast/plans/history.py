@@ -255,3 +255,25 @@ def history_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark, f"{root}/tables")
     write_history(store, trip_objects(periods.read(TRIPS)), load_weather(spark, data_dir))
     return history_union(*read_history(store))
+
+
+def coverage(history: DataFrame) -> DataFrame:
+    """Per grain and area: how much observed data stands behind the history means.
+
+    ``conditions`` is the number of condition rows, ``joined_hours`` the hours
+    behind them, ``single_hour_conditions`` the rows resting on one hour only,
+    and ``min_avged_over`` the thinnest row.  Thin areas give less reliable
+    matches.
+    """
+    return history.groupBy("grain", "comm_pick").agg(
+        F.count(F.lit(1)).alias("conditions"),
+        F.sum("avged_over").alias("joined_hours"),
+        F.count(F.when(F.col("avged_over") == 1, F.lit(1))).alias("single_hour_conditions"),
+        F.min("avged_over").alias("min_avged_over"),
+    )
+
+
+def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage of the city and area history built from the trip objects."""
+    city, area = history_tables(trip_objects(load_trips(spark, data_dir)), load_weather(spark, data_dir))
+    return coverage(history_union(city, area))

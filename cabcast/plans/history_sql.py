@@ -151,3 +151,9 @@ SELECT * FROM trip_refresh
 HISTORY_REFRESH_SQL = history_union_sql(
     f"(SELECT * FROM ({PERIOD_REPLACE_SQL}) p WHERE starts_with(src_key, 'taxi') AND suffix(src_key, '.csv'))"
 )
+
+HISTORY_COVERAGE_SQL = f"""
+SELECT grain, comm_pick, count(*) AS conditions, sum(avged_over) AS joined_hours,
+       count(*) FILTER (WHERE avged_over = 1) AS single_hour_conditions, min(avged_over) AS min_avged_over
+FROM ({HISTORY_BUILD_SQL}) h GROUP BY grain, comm_pick
+"""

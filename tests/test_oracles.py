@@ -67,6 +67,7 @@ CASES = [
     (vp.area_snapshot, vs.AREA_SNAPSHOT_SQL),
     (vp.area_map_view, vs.AREA_MAP_VIEW_SQL),
     (fp.forecast_backtest, fs.FORECAST_BACKTEST_SQL),
+    (hp.history_coverage, hs.HISTORY_COVERAGE_SQL),
 ]
 
 DATA_SETS = [name for name in ("sf0.001", "odd") if os.path.isdir(data_dir(name))]
