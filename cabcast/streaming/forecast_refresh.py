@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cabcast.functions.forecast import EPOCH_NTZ
 from cabcast.operators import forecast as FC
 from cabcast.plans import forecast as FP
 from cabcast.plans import history as HP
@@ -58,21 +59,42 @@ def publish_batch(batch: DataFrame, batch_id: int, history_store: TableStore, ou
     FP.publish_forecasts(out_store, city, area, run_id=new_run_id(seq=batch_id), note=note)
 
 
+def document_table_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Landed documents as Parquet rows (doc_id, landed_at, src_key, body), read with the declared schema."""
+    reader = spark.readStream.schema(FORECAST_DOCS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
+
+
+def landed_json_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Raw landed JSON files, one document per file, in the document-table layout.
+
+    ``body`` is the whole file text (parsed later with the declared schema, so
+    a truncated file is quarantined, not lost); ``src_key`` is the file name,
+    ``doc_id`` a stable hash of it and ``landed_at`` the file's modification
+    time as UTC wall clock.
+    """
+    reader = spark.readStream.format("text").option("wholetext", True).option("pathGlobFilter", "*.json")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    raw = reader.load(landing_dir)
+    key = F.col("_metadata.file_name")
+    landed = F.timestamp_add("MICROSECOND", F.unix_micros(F.col("_metadata.file_modification_time")), F.expr(EPOCH_NTZ))
+    return raw.select(
+        F.xxhash64(key).alias("doc_id"), landed.alias("landed_at"), key.alias("src_key"), F.col("value").alias("body")
+    )
+
+
 def start_forecast_refresh(
-    spark: SparkSession,
-    landing_dir: str,
+    docs: DataFrame,
     history_store: TableStore,
     out_store: TableStore,
     checkpoint: str,
-    files_per_batch: int | None = None,
     processing_time: str | None = "15 minutes",
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Start the refresh stream over Parquet files of landed documents in ``landing_dir``."""
-    reader = spark.readStream.schema(FORECAST_DOCS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    docs = reader.parquet(landing_dir)
+    """Start the refresh over a stream of landed documents (see the two readers above)."""
     writer = docs.writeStream.foreachBatch(
         lambda df, bid: publish_batch(df, bid, history_store, out_store)
     ).option("checkpointLocation", checkpoint)
