@@ -90,7 +90,9 @@ def metric_ranges(area_forecast: DataFrame) -> DataFrame:
         return F.when(t_ >= 0.5, b - (b - a) * (1 - t_)).otherwise(a + (b - a) * t_)
 
     q = ranked.groupBy("metric").agg(quantile(F.col("_plo")).alias("q_lo"), quantile(F.col("_phi")).alias("q_hi"))
-    all_metrics = area_forecast.sparkSession.createDataFrame([(m,) for m in MAP_METRICS], "metric string")
+    all_metrics = area_forecast.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(m) for m in MAP_METRICS])).alias("metric")
+    )
     q = all_metrics.join(q, "metric", "left")
     c_min = F.when(F.col("metric") == "rides", F.lit(RIDES_LOWER_BOUND).cast("bigint")).otherwise(F.floor("q_lo").cast("bigint"))
     return q.select("metric", c_min.alias("c_min"), F.ceil("q_hi").cast("bigint").alias("c_max"))

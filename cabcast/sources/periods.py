@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabcast.sources.store import new_run_id
+from cabcast.sources.store import literal_rows, new_run_id
 
 COMMITS = "_period_commits"
 PERIOD_DIR = "_period"
@@ -55,9 +55,7 @@ class PeriodStore:
         now = time.time_ns()
         commits = [(p[PERIOD_DIR], p[self.period_col], run_id, now, tag) for p in periods]
         if commits:
-            self.spark.createDataFrame(commits, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-                f"{self.root}/{COMMITS}"
-            )
+            literal_rows(self.spark, commits, COMMIT_SCHEMA).write.mode("append").parquet(f"{self.root}/{COMMITS}")
         return run_id
 
     replace = write

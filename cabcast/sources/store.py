@@ -32,6 +32,23 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
+def literal_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A small frame of known rows built from literals, in one partition.
+
+    Built with JVM-side expressions, so writing a commit row never needs a
+    Python worker.
+    """
+    def value(v, dtype):
+        if isinstance(dtype, T.ArrayType):
+            return F.array(*[F.lit(x) for x in v]).cast(dtype) if v is not None else F.lit(None).cast(dtype)
+        return F.lit(v).cast(dtype)
+
+    structs = [
+        F.struct(*[value(v, f.dataType).alias(f.name) for v, f in zip(row, schema.fields)]) for row in rows
+    ]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+
+
 def new_run_id(seq: int | None = None) -> str:
     """A run id that sorts after earlier ones; ``seq`` (e.g. a batch id) leads when given."""
     stamp = f"{time.time_ns():020d}"
@@ -126,8 +143,9 @@ class TableStore:
 
     def commit(self, tables: list[str], run_id: str, note: dict | None = None) -> None:
         """Make ``run_id`` the current version of ``tables`` in one appended commit row."""
-        row = [(run_id, list(tables), time.time_ns(), json.dumps(note) if note is not None else None)]
-        self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMITS}")
+        note_text = json.dumps(note) if note is not None else None
+        row = literal_rows(self.spark, [(run_id, list(tables), time.time_ns(), note_text)], COMMIT_SCHEMA)
+        row.write.mode("append").parquet(f"{self.root}/{COMMITS}")
 
     def replace(self, tables: Mapping[str, DataFrame], run_id: str | None = None, note: dict | None = None) -> str:
         """Replace all rows of every table in ``tables`` together; returns the run id."""
