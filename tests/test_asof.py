@@ -81,3 +81,26 @@ def test_area_rows_are_hours_times_the_area_domain(spark):
     hours = fp.latest_hours(fp.FC.valid_documents(fp.load_documents(spark, folder))).where("crit IS NOT NULL").count()
     domain = fp.area_domain(spark, folder).count()
     assert fp.area_forecast(spark, folder).count() == hours * domain
+
+
+def test_relanded_copies_get_identical_predictions(spark):
+    from pyspark.sql import functions as F
+
+    from tests.conftest import data_dir
+    from cabcast.plans import forecast as fp
+    from cabcast.plans import history as hp
+
+    folder = data_dir("sf0.001")
+    docs = fp.load_documents(spark, folder)
+    first = fp.FC.valid_documents(docs).orderBy("doc_id").select("doc_id").first()["doc_id"]
+    copy_id = 10**9
+    copy = docs.where(F.col("doc_id") == first).withColumn("doc_id", F.lit(copy_id).cast("bigint"))
+    hours = fp.FC.forecast_hours(fp.FC.valid_documents(docs.unionByName(copy)))
+    city_h, area_h = hp.history_tables(hp.trip_objects(hp.load_trips(spark, folder)), hp.load_weather(spark, folder))
+    rows = fp.published_union(*fp.forecast_tables(hours, city_h, area_h, keep_doc=True), keep_doc=True)
+
+    def of(doc_id):
+        return sorted(tuple(r)[1:] for r in rows.where(F.col("doc_id") == doc_id).collect())
+
+    original = of(first)
+    assert original and original == of(copy_id)
