@@ -8,7 +8,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,8 +114,7 @@ def scan_prefix(
         .option("pathGlobFilter", f"*{suffix}")
         .csv(f"{base}/{prefix}*")
     )
-    key_pattern = "^(?:[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?)?" + re.escape(_path_part(base)) + "/(.*)$"
-    src_key = F.regexp_extract(F.col("_metadata.file_path"), key_pattern, 1)
+    src_key = relative_key(F.col("_metadata.file_path"), base)
     return df.withColumn("src_key", src_key).where(F.col("src_key").startswith(prefix) & F.col("src_key").endswith(suffix))
 
 
@@ -134,6 +133,12 @@ def scan_boundaries(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def relative_key(file_path: Column, root: str) -> Column:
+    """The object key of a file: its path below ``root``, scheme and authority ignored."""
+    pattern = "^(?:[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?)?" + re.escape(_path_part(root.rstrip("/"))) + "/(.*)$"
+    return F.regexp_extract(file_path, pattern, 1)
+
+
 def scan_landed_documents(spark: SparkSession, path: str) -> DataFrame:
     """Raw landed forecast files, one JSON document per file, in the document-table layout.
 
@@ -143,9 +148,8 @@ def scan_landed_documents(spark: SparkSession, path: str) -> DataFrame:
     declared document schema, so a truncated file is kept and quarantined
     rather than lost.
     """
-    base = _path_part(path)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").load(path)
-    key = F.regexp_extract("path", "^(?:[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?)?" + re.escape(base) + "/(.*)$", 1)
+    key = relative_key(F.col("path"), path)
     out = files.select(
         F.xxhash64(key).alias("doc_id"),
         F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), F.expr(EPOCH_NTZ)).alias("landed_at"),

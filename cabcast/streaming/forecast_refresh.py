@@ -23,6 +23,7 @@ from cabcast.operators import forecast as FC
 from cabcast.plans import forecast as FP
 from cabcast.plans import history as HP
 from cabcast.schemas import FORECAST_DOCS
+from cabcast.sources.files import relative_key
 from cabcast.sources.store import TableStore, new_run_id
 
 QUARANTINE = "quarantine"
@@ -71,15 +72,16 @@ def landed_json_stream(spark: SparkSession, landing_dir: str, files_per_batch: i
     """Raw landed JSON files, one document per file, in the document-table layout.
 
     ``body`` is the whole file text (parsed later with the declared schema, so
-    a truncated file is quarantined, not lost); ``src_key`` is the file name,
-    ``doc_id`` a stable hash of it and ``landed_at`` the file's modification
-    time as UTC wall clock.
+    a truncated file is quarantined, not lost); ``src_key`` is the file's
+    path below ``landing_dir``, ``doc_id`` a stable hash of it (the same as
+    ``cabcast.sources.files.scan_landed_documents`` gives) and ``landed_at``
+    the file's modification time as UTC wall clock.
     """
     reader = spark.readStream.format("text").option("wholetext", True).option("pathGlobFilter", "*.json")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     raw = reader.load(landing_dir)
-    key = F.col("_metadata.file_name")
+    key = relative_key(F.col("_metadata.file_path"), landing_dir)
     landed = F.timestamp_add("MICROSECOND", F.unix_micros(F.col("_metadata.file_modification_time")), F.expr(EPOCH_NTZ))
     return raw.select(
         F.xxhash64(key).alias("doc_id"), landed.alias("landed_at"), key.alias("src_key"), F.col("value").alias("body")
