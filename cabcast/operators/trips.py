@@ -104,12 +104,13 @@ def hourly_city_metrics(partials: DataFrame) -> DataFrame:
     return _finish(per_cab, ["startrnd"])
 
 
-def hourly_city_metrics_approx(clean: DataFrame, rsd: float = 0.02) -> DataFrame:
+def hourly_city_metrics_approx(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     """City metrics with a HyperLogLog++ estimate of the distinct cabs per hour.
 
-    Only the cab count is approximate (relative standard deviation ``rsd``);
-    sums, means and ride counts are exact.  This skips the per-cab
-    pre-aggregation, so it is one shuffle of sketch buffers.
+    Only the cab count is approximate (relative standard deviation ``rsd``;
+    at 1% a 5% error is a five-sigma event, so it holds across every hour of
+    many years); sums, means and ride counts are exact.  This skips the
+    per-cab pre-aggregation, so it is one shuffle of sketch buffers.
     """
     out = clean.groupBy("startrnd").agg(
         F.approx_count_distinct("taxi", rsd).cast("double").alias("taxis"),
