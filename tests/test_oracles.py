@@ -116,3 +116,22 @@ def test_approximate_cab_count_is_within_five_percent(spark):
         a = approx[hour]
         assert abs(a["taxis"] - e["taxis"]) <= 0.05 * e["taxis"]
         assert a["rides"] == e["rides"] and abs(a["sum_fares"] - e["sum_fares"]) < 1e-6
+
+
+PARSE_SENSITIVE = [
+    (hp.trip_hour, hs.TRIP_HOUR_SQL),
+    (hp.hourly_ratios, hs.HOURLY_RATIOS_SQL),
+    (fp.forecast_json_scan, fs.FORECAST_JSON_SCAN_SQL),
+    (fp.area_domain, fs.AREA_DOMAIN_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", PARSE_SENSITIVE, ids=[q.__name__ for q, _ in PARSE_SENSITIVE])
+def test_results_do_not_depend_on_ansi_mode(spark, query, sql):
+    folder = data_dir("odd") if os.path.isdir(data_dir("odd")) else data_dir("sf0.001")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        diff = compare(query(spark, folder), duck(folder), sql)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    assert diff is None, diff
