@@ -156,10 +156,21 @@ class TableStore:
 
 
 def default_store_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job run's tables on the cluster's shared storage.
+    """A fresh folder for a job run's tables on storage that every executor shares.
 
-    Uses the session's ``spark.checkpoint.dir`` and otherwise the SQL
-    warehouse folder; both name shared storage on a cluster.
+    The folder lies under the session's ``spark.checkpoint.dir``.  Where that
+    is unset, a local session uses the SQL warehouse folder; a session on a
+    cluster raises, because the warehouse folder may then be machine-local.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        if not is_local(spark):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        base = spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/cabcast/{name}/{new_run_id()}"
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the driver and the executors are one process."""
+    master = spark.conf.get("spark.master", "")
+    return master == "local" or master.startswith("local[")
