@@ -8,8 +8,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabcast.llm import host_reputation, licences, nearest_neighbours, packing, quality, sharding, toxicity
+from cabcast.llm import host_reputation, licences, near_duplicates, nearest_neighbours, packing, quality, sharding, toxicity, warc
 from cabcast.llm.labelled import held_out
+from cabcast.sources.store import default_store_root
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +69,15 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     return nearest_neighbours.nearest(vectors, F.col("id") % 20 == 0)
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives and list the records read from them."""
+    path = default_store_root(spark, "archives")
+    warc.write_archives(table(spark, folder, "pages"), path)
+    return warc.read_archives(spark, path)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near duplicates and how many it is linked to."""
+    return near_duplicates.join_near_duplicates(table(spark, folder, "documents"))
