@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabcast.llm import host_reputation, licences, near_duplicates, nearest_neighbours, packing, quality, sharding, toxicity, warc
+from cabcast.llm import decontamination, host_reputation, licences, near_duplicates, nearest_neighbours, packing, quality, sharding, toxicity, warc
 from cabcast.llm.labelled import held_out
 from cabcast.sources.store import default_store_root
 
@@ -81,3 +81,8 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near duplicates and how many it is linked to."""
     return near_duplicates.join_near_duplicates(table(spark, folder, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents hold benchmark passages."""
+    return decontamination.find_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
