@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-Q = 8
+Q = 10
 #: Characters of a text, and of the benchmark, that are looked at together.
 WINDOW = 1 << 20
 BENCHMARK_PART = 1 << 22
@@ -164,7 +164,7 @@ class Passages(NamedTuple):
         return kept
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, edits: float = 0.1, shortest: int = 40) -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, edits: float = 0.08, shortest: int = 40) -> DataFrame:
     """(doc_id, item_id, start, end, edits): where a text of ``docs`` holds a text of ``benchmark``.
 
     ``edits`` is the allowed share of changed characters.  Benchmark texts of

@@ -239,6 +239,6 @@ def join_near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: flo
 
 
 def one_of_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` with one document of each class: the one with the smallest doc_id."""
+    """``docs`` with one document of each class: the one with the smallest doc_id, once."""
     classes = join_near_duplicates(docs, threshold).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(classes, "doc_id", "left_semi")
+    return docs.join(classes, "doc_id", "left_semi").dropDuplicates(["doc_id"])
