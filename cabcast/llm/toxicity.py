@@ -14,6 +14,7 @@ it has met.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 from zlib import crc32
@@ -75,11 +76,14 @@ def _read(labelled: DataFrame) -> _Sample:
     rows = labelled.select("_label", "text").toPandas().sort_values(["_label", "text"], ignore_index=True)
     known: dict[str, int] = {}
     numbers = [[known.setdefault(w, len(known)) for w in (t or "").lower().split()] for t in rows["text"]]
-    grams = [np.array(subwords(w), np.int32) for w in known]
+    grams, sizes = array("i"), array("i")
+    for word in known:
+        own = subwords(word)
+        grams.extend(own)
+        sizes.append(len(own))
     return _Sample(
         rows["_label"].to_numpy(), np.repeat(np.arange(len(rows)), [len(n) for n in numbers]),
-        np.fromiter((n for text in numbers for n in text), np.int64), np.concatenate(grams or [np.zeros(0, np.int32)]),
-        np.array([len(g) for g in grams], np.int64))
+        np.fromiter((n for text in numbers for n in text), np.int64), np.asarray(grams), np.asarray(sizes, np.int64))
 
 
 def _spread(sample: _Sample, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -184,7 +188,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
 
 
 def score_documents(
-    docs: DataFrame, labels: DataFrame, unseen: Column, per_class: int = 3000, toxic_from: float = 0.7,
+    docs: DataFrame, labels: DataFrame, unseen: Column, per_class: int = 2000, toxic_from: float = 0.7,
 ) -> DataFrame:
     """``docs`` with score and predicted (1 from ``toxic_from``), by a model learned from a sample of ``labels``.
 
