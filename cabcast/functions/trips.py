@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Shape of a trip start text: MM/dd/yyyy hh:mm:ss AM|PM, every field two digits
 # (four for the year) on a 12-hour clock.
-START_TEXT_PATTERN = r"^\d{2}/\d{2}/\d{4} (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d (AM|PM)$"
+START_TEXT_PATTERN = r"^\d{2}/\d{2}/\d{4} (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d (AM|PM)\z"
 
 # Rate rules: cap, guard threshold and fallback value.
 MILE_CAP, MILE_GUARD, MILE_FALLBACK = 20.0, 0.2, 4.0

@@ -29,10 +29,27 @@ UNPARSEABLE, NO_OFFSET, NO_CURRENT, NO_HOURLY = "unparseable", "no_offset", "no_
 
 
 def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``is_object`` (body is a JSON object) and ``doc`` (body parsed with the declared schema)."""
-    return docs.withColumn("is_object", F.json_object_keys(F.col(body)).isNotNull()).withColumn(
-        "doc", F.from_json(F.col(body), FORECAST_BODY)
-    )
+    """Add ``is_object`` (the whole body is one JSON object) and ``doc`` (body parsed with the declared schema).
+
+    Numbers that aren't finite count as missing.  An element of ``hourly``
+    that isn't an object is an empty reading; the others keep their place.
+    """
+    # As the only element of an array, text after the object doesn't parse.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit("]"))) == 1
+    doc = F.from_json(F.col(body), FORECAST_BODY)
+    hourly = F.get_json_object(F.col(body), "$.hourly")
+    reading = FORECAST_BODY["hourly"].dataType.elementType
+    one_by_one = F.when(F.json_array_length(hourly).isNotNull(), F.transform(
+        F.from_json(hourly, "array<string>"), lambda r: F.from_json(r, reading)))
+    return docs.withColumn("is_object", F.coalesce(alone & F.json_object_keys(F.col(body)).isNotNull(), F.lit(False))).withColumn(
+        "doc", doc).withColumn("doc", F.when(F.col("doc").isNotNull(), F.struct(
+            finite(F.col("doc.timezone_offset")).alias("timezone_offset"), F.col("doc.current").alias("current"),
+            F.coalesce(F.col("doc.hourly"), one_by_one).alias("hourly"))))
+
+
+def finite(number: Column) -> Column:
+    """A number, or null for NaN and infinity."""
+    return F.when(~F.isnan(number) & (F.abs(number) < float("inf")), number)
 
 
 def validation_reason() -> Column:
@@ -41,7 +58,7 @@ def validation_reason() -> Column:
     return (
         F.when(~F.col("is_object"), F.lit(UNPARSEABLE))
         .when(doc["timezone_offset"].isNull(), F.lit(NO_OFFSET))
-        .when(doc["current"].isNull() | doc["current"]["dt"].isNull() | doc["current"]["temp"].isNull(), F.lit(NO_CURRENT))
+        .when(doc["current"].isNull() | finite(doc["current"]["dt"]).isNull() | finite(doc["current"]["temp"]).isNull(), F.lit(NO_CURRENT))
         .when(doc["hourly"].isNull(), F.lit(NO_HOURLY))
     )
 
@@ -63,8 +80,8 @@ def scan_summary(parsed: DataFrame) -> DataFrame:
         "doc_id",
         F.col("is_object").alias("parsed"),
         field(doc["timezone_offset"].cast("bigint")).alias("timezone_offset"),
-        field(doc["current"]["dt"].cast("bigint")).alias("current_dt"),
-        field(doc["current"]["temp"]).alias("current_temp"),
+        field(finite(doc["current"]["dt"]).cast("bigint")).alias("current_dt"),
+        field(finite(doc["current"]["temp"])).alias("current_temp"),
         field(doc["current"]["rain"]["1h"]).alias("current_rain"),
         field(F.size(doc["hourly"])).alias("hourly_count"),
     ).withColumn("hourly_count", F.when(F.col("hourly_count") >= 0, F.col("hourly_count")))
@@ -103,9 +120,9 @@ def readings(valid: DataFrame, rain_factor: float = 1.0) -> DataFrame:
     return flat.select(
         "doc_id",
         F.col("pos").cast("int").alias("pos"),
-        F.col("r.dt").cast("bigint").alias("dt"),
+        finite(F.col("r.dt")).cast("bigint").alias("dt"),
         F.col("_offset").cast("bigint").alias("timezone_offset"),
-        F.col("r.temp").alias("temp"),
+        finite(F.col("r.temp")).alias("temp"),
         (F.coalesce(F.col("r.rain")["1h"], F.lit(0.0)) * F.lit(rain_factor)).alias("precip")
         if rain_factor != 1.0 else F.coalesce(F.col("r.rain")["1h"], F.lit(0.0)).alias("precip"),
     )

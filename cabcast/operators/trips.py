@@ -34,7 +34,7 @@ def trip_filter(trips: DataFrame, limit: float = TOTAL_LIMIT) -> DataFrame:
 
 def fill_trip_nulls(trips: DataFrame) -> DataFrame:
     """Missing money, duration and distance become 0; cab and area stay as they are."""
-    return trips.fillna(0.0, subset=ZERO_WHEN_MISSING)
+    return trips.withColumns({c: F.coalesce(c, F.lit(0.0)) for c in ZERO_WHEN_MISSING})
 
 
 def clean_trips(trips: DataFrame, limit: float = TOTAL_LIMIT) -> DataFrame:
@@ -50,6 +50,15 @@ def clean_trips(trips: DataFrame, limit: float = TOTAL_LIMIT) -> DataFrame:
     )
 
 
+def _per_cab(clean: DataFrame) -> DataFrame:
+    return clean.groupBy("startrnd", "comm_pick", "taxi").agg(
+        F.sum("total").alias("sum_total"),
+        F.sum("permile").alias("sum_permile"),
+        F.sum("permin").alias("sum_permin"),
+        F.count(F.lit(1)).alias("rides"),
+    )
+
+
 def cab_hour_partials(clean: DataFrame) -> DataFrame:
     """One row per (startrnd, comm_pick, taxi) with mergeable sums and the ride count.
 
@@ -57,16 +66,17 @@ def cab_hour_partials(clean: DataFrame) -> DataFrame:
     repartitioned on ``startrnd`` so that both grains can be finished without
     another exchange.
     """
-    return (
-        clean.groupBy("startrnd", "comm_pick", "taxi")
-        .agg(
-            F.sum("total").alias("sum_total"),
-            F.sum("permile").alias("sum_permile"),
-            F.sum("permin").alias("sum_permin"),
-            F.count(F.lit(1)).alias("rides"),
-        )
-        .repartition("startrnd")
-    )
+    return _per_cab(clean).repartition("startrnd")
+
+
+def cab_known_hour_partials(clean: DataFrame) -> DataFrame:
+    """``cab_hour_partials`` of the trips whose start hour is known, with one exchange in all.
+
+    Cabs rarely make two trips in an hour and area, so grouping before the
+    exchange saves little.  Trips without an hour would all meet in one
+    partition; the history has no use for them.
+    """
+    return _per_cab(clean.where(F.col("startrnd").isNotNull()).repartition("startrnd"))
 
 
 def _finish(grouped_sums: DataFrame, keys: list[str]) -> DataFrame:
@@ -104,16 +114,16 @@ def hourly_city_metrics(partials: DataFrame) -> DataFrame:
     return _finish(per_cab, ["startrnd"])
 
 
-def hourly_city_metrics_approx(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """City metrics with a HyperLogLog++ estimate of the distinct cabs per hour.
+def hourly_city_metrics_approx(clean: DataFrame, precision: int = 14) -> DataFrame:
+    """City metrics with a sketch-based estimate of the distinct cabs per hour.
 
-    Only the cab count is approximate (relative standard deviation ``rsd``;
-    at 1% a 5% error is a five-sigma event, so it holds across every hour of
-    many years); sums, means and ride counts are exact.  This skips the
+    Only the cab count is approximate: a HyperLogLog sketch of 2^``precision``
+    registers, which is exact for small hours and within about 1% for large
+    ones.  Sums, means and ride counts are exact.  This skips the
     per-cab pre-aggregation, so it is one shuffle of sketch buffers.
     """
     out = clean.groupBy("startrnd").agg(
-        F.approx_count_distinct("taxi", rsd).cast("double").alias("taxis"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("taxi", precision)), F.lit(0)).cast("double").alias("taxis"),
         F.sum("total").alias("sum_fares"),
         F.avg("permile").alias("avg_permile"),
         F.avg("permin").alias("avg_permin"),

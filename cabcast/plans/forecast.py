@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from cabcast.functions.calendar import hour_floor
 from cabcast.operators import forecast as FC
 from cabcast.operators import trips as TR
+from cabcast.operators.history import CONDITION_KEYS, JOINED_METRICS, history_by_condition, hourly_weather_join
+from cabcast.operators.weather import binned_weather
 from cabcast.plans import history as HP
 from cabcast.schemas import AREA_FORECAST, CITY_FORECAST, FORECAST_DOCS, METRIC_NAMES
 from cabcast.sources.files import read_table
@@ -83,9 +85,12 @@ def valid_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_inputs(
     spark: SparkSession, data_dir: str, grains: tuple[str, ...] = ("city", "area")
 ) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
-    """(latest document's hours, city history, area history), lazily; a grain not asked for is None."""
-    trips = HP.trip_objects(HP.load_trips(spark, data_dir))
-    city_h, area_h = HP.history_tables(trips, HP.load_weather(spark, data_dir))
+    """(latest document's hours, city history, area history); a grain not asked for is None."""
+    if "area" in grains:
+        city_h, area_h = HP.stored_history(spark, data_dir)
+    else:
+        city_h, area_h = HP.history_tables(
+            HP.trip_objects(HP.load_trips(spark, data_dir)), HP.load_weather(spark, data_dir))
     return (latest_hours(valid_docs(spark, data_dir)),
             city_h if "city" in grains else None, area_h if "area" in grains else None)
 
@@ -168,8 +173,7 @@ def area_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_hours_unfiltered(spark: SparkSession, data_dir: str, grains: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
-    trips = HP.trip_objects(HP.load_trips(spark, data_dir))
-    city_h, area_h = HP.history_tables(trips, HP.load_weather(spark, data_dir))
+    city_h, area_h = HP.stored_history(spark, data_dir)
     hours = FC.forecast_hours(valid_docs(spark, data_dir))
     return FC.predictions(hours, city_h, area_h, use_envelope=False, grains=grains)
 
@@ -210,8 +214,7 @@ def forecast_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_multi_doc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for every valid document at once, each with its own envelope and area domain."""
-    trips = HP.trip_objects(HP.load_trips(spark, data_dir))
-    city_h, area_h = HP.history_tables(trips, HP.load_weather(spark, data_dir))
+    city_h, area_h = HP.stored_history(spark, data_dir)
     hours = FC.forecast_hours(valid_docs(spark, data_dir))
     city, area = forecast_tables(hours, city_h, area_h, keep_doc=True)
     return published_union(city, area, keep_doc=True)
@@ -256,6 +259,52 @@ def backtest(city_predictions: DataFrame, observed_hourly: DataFrame) -> DataFra
     )
 
 
+def history_without(joined: DataFrame, hours: DataFrame) -> DataFrame:
+    """Per document: the city history inside its envelope, as if the hours it forecasts had never been observed.
+
+    ``joined`` holds hourly city metrics with their condition.  A mean is a
+    sum and a count, so the horizon's part is taken off instead of building a
+    history for every document.  Conditions without other hours drop out.
+    """
+    sums = [F.sum(m).alias(f"s_{m}") for m in JOINED_METRICS] + [F.count(m).alias(f"n_{m}") for m in JOINED_METRICS]
+    sums.append(F.count(F.lit(1)).alias("avged_over"))
+    known = joined.where("prnd is not null")
+    whole = known.groupBy(*CONDITION_KEYS).agg(*sums)
+    horizon = hours.select("doc_id", hour_floor(F.col("time")).alias("startrnd")).distinct()
+    own = known.join(horizon, "startrnd").groupBy("doc_id", *CONDITION_KEYS).agg(*sums)
+    names = [c for c in whole.columns if c not in CONDITION_KEYS]
+    own = own.select("doc_id", *CONDITION_KEYS, *[F.col(c).alias(f"own_{c}") for c in names])
+    envelopes = FC.envelopes(hours)
+    env = F.struct(*[F.col(c) for c in FC.ENVELOPE_FIELDS]).alias("env")
+    candidates = FC.within_envelope(whole, envelopes.drop("doc_id").distinct()).join(envelopes.select("doc_id", env), "env")
+    left = candidates.join(own, ["doc_id", *CONDITION_KEYS], "left").select("doc_id", *CONDITION_KEYS, *[
+        (F.col(c) - F.coalesce(f"own_{c}", F.lit(0))).alias(c) for c in names])
+    means = [F.when(F.col(f"n_{m}") > 0, F.col(f"s_{m}") / F.col(f"n_{m}")).alias(m) for m in JOINED_METRICS]
+    return left.where("avged_over > 0").select("doc_id", *CONDITION_KEYS, *means)
+
+
+def holdout_errors(hours: DataFrame, hourly: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per document of ``hours``: errors of its city predictions from a history without the hours it forecasts."""
+    history = FC.with_match_key(history_without(hourly_weather_join(hourly, binned_weather(weather)), hours))
+    found = FC.asof_nearest(
+        hours.select("doc_id", "pos", "time", "crit"),
+        history.select("doc_id", "crit", "rides", "d_hr_cab"), key="crit", by=["doc_id"], match_col="match_crit")
+    seen = hourly.select(F.col("startrnd").alias("at"), F.col("rides").alias("o_rides"), F.col("d_hr_cab").alias("o_d_hr_cab"))
+    pairs = found.where("match_crit is not null").join(seen, hour_floor(F.col("time")) == F.col("at"))
+    errors = [f(F.col(m) - F.col(f"o_{m}")).alias(f"{m}_{name}") for m in ("rides", "d_hr_cab")
+              for name, f in (("mae", lambda e: F.avg(F.abs(e))), ("bias", F.avg))]
+    measured = pairs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("hours"), *errors)
+    return hours.select("doc_id").distinct().join(measured, "doc_id", "left").fillna(0, subset=["hours"])
+
+
+def forecast_backtest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Real error of every valid document's city predictions."""
+    trips = HP.trip_objects(HP.load_trips(spark, data_dir))
+    store = TableStore(spark, default_store_root(spark, "hourly_city_metrics"))
+    store.replace({"hourly": TR.hourly_city_metrics(HP.known_hour_partials(trips))})
+    return holdout_errors(FC.forecast_hours(valid_docs(spark, data_dir)), store.read("hourly"), HP.load_weather(spark, data_dir))
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of every valid document's city predictions against the hours later observed.
 
@@ -265,8 +314,11 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     held-out error.
     """
     trips = HP.trip_objects(HP.load_trips(spark, data_dir))
-    partials = HP.hourly_partials(trips)
-    city_h, _ = HP.history_from_partials(partials, HP.load_weather(spark, data_dir))
+    store = TableStore(spark, default_store_root(spark, "hourly_city_metrics"))
+    store.replace({"hourly": TR.hourly_city_metrics(HP.known_hour_partials(trips))})
+    hourly = store.read("hourly")
+    joined = hourly_weather_join(hourly, binned_weather(HP.load_weather(spark, data_dir)))
+    city_h = history_by_condition(joined, by_area=False)
     hours = FC.forecast_hours(valid_docs(spark, data_dir))
     city, _ = forecast_tables(hours, city_h, None, keep_doc=True, grains=("city",))
-    return backtest(city, TR.hourly_city_metrics(partials))
+    return backtest(city, hourly)

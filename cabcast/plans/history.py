@@ -11,12 +11,13 @@ from cabcast.operators import history as H
 from cabcast.operators import trips as TR
 from cabcast.operators import weather as W
 from cabcast.schemas import AREA_HISTORY, CITY_HISTORY, METRIC_NAMES, TRIPS, WEATHER_USED
-from cabcast.sources.files import read_table
+from cabcast.sources.files import read_table, scan_prefix, sidecar_schema
 from cabcast.sources.periods import PeriodStore
 from cabcast.sources.store import TableStore, default_store_root
 
 # Trip objects are the keys under this prefix ending in lower-case '.csv'.
 TRIP_PREFIX, TRIP_SUFFIX = "taxi", ".csv"
+WEATHER_PREFIX = "weather"
 # The object replaced by a fresh download of the current year.
 REFRESHED_PERIOD = "taxi/trips_2020.csv"
 CITY_TABLE, AREA_TABLE = "cityhistory", "areahistory"
@@ -43,9 +44,13 @@ def hourly_partials(trips: DataFrame) -> DataFrame:
     return TR.cab_hour_partials(TR.clean_trips(trips))
 
 
+def known_hour_partials(trips: DataFrame) -> DataFrame:
+    return TR.cab_known_hour_partials(TR.clean_trips(trips))
+
+
 def history_tables(trips: DataFrame, weather: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(city history, area history) from trip rows and weather reports, lazily."""
-    return history_from_partials(hourly_partials(trips), weather)
+    return history_from_partials(known_hour_partials(trips), weather)
 
 
 def history_from_partials(partials: DataFrame, weather: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -65,13 +70,24 @@ def history_union(city: DataFrame, area: DataFrame) -> DataFrame:
     return c.unionByName(a).select(*HISTORY_COLUMNS)
 
 
+def stored_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(city history, area history) built once into a fresh store and read from it.
+
+    Matching within areas uses the history several times; stored, it costs one
+    read of the trips however often it is used.
+    """
+    store = TableStore(spark, default_store_root(spark, "history"))
+    write_history(store, trip_objects(load_trips(spark, data_dir)), load_weather(spark, data_dir))
+    return read_history(store)
+
+
 def write_history(store: TableStore, trips: DataFrame, weather: DataFrame) -> str:
     """Replace both stored history tables together; returns the run id.
 
     The per-cab hourly partials feed both grains, so they are persisted for
     the two writes and released afterwards.
     """
-    partials = hourly_partials(trips).persist(StorageLevel.MEMORY_AND_DISK)
+    partials = known_hour_partials(trips).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         city, area = history_from_partials(partials, weather)
         return store.replace({AREA_TABLE: area, CITY_TABLE: city})
@@ -90,6 +106,19 @@ def run_history_build(spark: SparkSession, data_dir: str, store: TableStore) ->
     write_history(store, trip_objects(load_trips(spark, data_dir)), load_weather(spark, data_dir))
 
 
+def run_history_from_csv(
+    spark: SparkSession, root: str, trip_sidecar: str, weather_sidecar: str, store: TableStore, line_breaks: bool = False,
+) -> str:
+    """Entry job: build both history tables from the raw CSV objects under ``root``.
+
+    The sidecar files give the names and types of the objects' fields (see
+    ``cabcast.sources.files.sidecar_schema``).
+    """
+    trips = scan_prefix(spark, root, TRIP_PREFIX, sidecar_schema(spark, trip_sidecar), TRIP_SUFFIX, line_breaks)
+    weather = scan_prefix(spark, root, WEATHER_PREFIX, sidecar_schema(spark, weather_sidecar), TRIP_SUFFIX, line_breaks)
+    return write_history(store, trips, weather)
+
+
 # ---------------------------------------------------------------- named queries
 
 def trip_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,7 +272,7 @@ def store_raw_trips(spark: SparkSession, data_dir: str, root: str) -> PeriodStor
 def period_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trips after the current year's object is replaced by its fresh download."""
     periods = store_raw_trips(spark, data_dir, default_store_root(spark, "period_replace"))
-    periods.replace(load_trips(spark, data_dir, "trip_refresh"))
+    periods.replace(load_trips(spark, data_dir, "trip_refresh"), REFRESHED_PERIOD)
     return periods.read(TRIPS)
 
 
@@ -251,7 +280,7 @@ def history_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the refreshed period of the stored raw trips, then rebuild both history tables."""
     root = default_store_root(spark, "history_refresh")
     periods = store_raw_trips(spark, data_dir, f"{root}/raw_trips")
-    periods.replace(load_trips(spark, data_dir, "trip_refresh"))
+    periods.replace(load_trips(spark, data_dir, "trip_refresh"), REFRESHED_PERIOD)
     store = TableStore(spark, f"{root}/tables")
     write_history(store, trip_objects(periods.read(TRIPS)), load_weather(spark, data_dir))
     return history_union(*read_history(store))

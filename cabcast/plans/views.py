@@ -1,19 +1,27 @@
 """Dashboard views over the latest document's predictions.
 
-In production these read the published prediction tables
-(``cabcast.plans.forecast.read_published``); the named queries derive the
-same tables lazily from the raw inputs.
+``dashboard`` reads the published prediction tables and nothing else; the named
+queries derive the same tables from the raw inputs.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cabcast.operators import views as V
 from cabcast.plans import forecast as FP
 from cabcast.schemas import AREA_BOUNDS
 from cabcast.sources.files import read_table
+from cabcast.sources.store import TableStore
 
+DASHBOARD = T.StructType([T.StructField(name, kind) for name, kind in [
+    ("pos", T.IntegerType()), ("time", T.TimestampNTZType()), ("series", T.StringType()), ("comm_pick", T.IntegerType()),
+    ("value", T.DoubleType()), ("label", T.StringType()), ("c_min", T.LongType()), ("c_max", T.LongType()),
+    ("caption", T.StringType()), ("geometry", T.StringType())]])
 DEFAULT_POSITION = 0
 DEFAULT_METRIC = "d_mile"
 
@@ -38,6 +46,31 @@ def _area_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return FP.forecast_tables(hours, None, area_h, grains=("area",))[1]
 
 
+def dashboard(
+    published: TableStore, boundaries: DataFrame, position: int = DEFAULT_POSITION, metric: str = DEFAULT_METRIC,
+) -> DataFrame:
+    """All that one dashboard refresh shows, from the newest published pair of forecast tables alone.
+
+    ``view`` names a row's part: ``times`` (the selectable times), ``city``
+    (the chart) or ``map`` (the areas at the chosen time).  Columns that a part
+    doesn't have are null.
+    """
+    tables = published.read_many([FP.CITY_FORECAST_TABLE, FP.AREA_FORECAST_TABLE])
+    city = tables[FP.CITY_FORECAST_TABLE]
+    options = V.time_options(city)
+    chosen = options.select(F.col("pos").alias("at"), "time")
+    areas = V.area_map_view(tables[FP.AREA_FORECAST_TABLE], options, boundaries, position, metric)
+    parts = {
+        "times": options,
+        "city": V.city_series_long(city),
+        "map": areas.withColumn("series", F.lit(metric)).withColumn("at", F.lit(position)).join(chosen, "at"),
+    }
+    return reduce(DataFrame.unionByName, [
+        part.select(F.lit(view).alias("view"), *[
+            (F.col(c.name) if c.name in part.columns else F.lit(None)).cast(c.dataType).alias(c.name) for c in DASHBOARD.fields])
+        for view, part in parts.items()])
+
+
 def time_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selectable forecast times in order; the first is labelled 'now'."""
     return V.time_options(_times(spark, data_dir))

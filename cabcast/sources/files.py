@@ -5,7 +5,6 @@ Every reader passes a declared schema; nothing is inferred from the data.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,25 +83,22 @@ def scan_csv_by_position(spark: SparkSession, paths: str | Sequence[str], schema
         .option("enforceSchema", True)
         .option("mode", "PERMISSIVE")
         .option("nullValue", NO_NULL_TEXT)
+        .option("escape", '"')
         .csv(list(paths))
     )
     return df.select(*[F.col(f"`{f.name}`") for f in schema.fields if not f.name.startswith(UNNAMED)])
 
 
-def _path_part(path: str) -> str:
-    """A path without its scheme and authority (``file:///a/b`` -> ``/a/b``)."""
-    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", path).rstrip("/")
-
-
 def scan_prefix(
-    spark: SparkSession, root: str, prefix: str, schema: T.StructType, suffix: str = ".csv"
+    spark: SparkSession, root: str, prefix: str, schema: T.StructType, suffix: str = ".csv", line_breaks: bool = False,
 ) -> DataFrame:
     """Every object under ``root`` whose key starts with ``prefix`` and ends with ``suffix``.
 
     Keys are matched case-sensitively at any depth, so sibling folders such as
     ``taxi_old/`` are included and ``preview.CSV`` is not.  Adds ``src_key``,
-    the object key relative to ``root``.  Listing and filtering happen in the
-    file index; each object is split and read in parallel.
+    the object key relative to ``root``, and drops unnamed fields.  Listing and
+    filtering happen in the file index; each object is split and read in
+    parallel, unless ``line_breaks`` allows them inside quoted fields.
     """
     base = root.rstrip("/")
     df = (
@@ -110,12 +106,15 @@ def scan_prefix(
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .option("nullValue", NO_NULL_TEXT)
+        .option("escape", '"')
+        .option("multiLine", line_breaks)
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", f"*{suffix}")
         .csv(f"{base}/{prefix}*")
     )
-    src_key = relative_key(F.col("_metadata.file_path"), base)
-    return df.withColumn("src_key", src_key).where(F.col("src_key").startswith(prefix) & F.col("src_key").endswith(suffix))
+    src_key = relative_key(spark, F.col("_metadata.file_path"), base)
+    named = df.drop(*[f.name for f in schema.fields if f.name.startswith(UNNAMED)])
+    return named.withColumn("src_key", src_key).where(F.col("src_key").startswith(prefix) & F.col("src_key").endswith(suffix))
 
 
 def scan_boundaries(spark: SparkSession, path: str) -> DataFrame:
@@ -133,10 +132,18 @@ def scan_boundaries(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def relative_key(file_path: Column, root: str) -> Column:
-    """The object key of a file: its path below ``root``, scheme and authority ignored."""
-    pattern = "^(?:[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?)?" + re.escape(_path_part(root.rstrip("/"))) + "/(.*)$"
-    return F.regexp_extract(file_path, pattern, 1)
+def relative_key(spark: SparkSession, file_path: Column, root: str) -> Column:
+    """The object key of a file: its path below ``root``, scheme and authority ignored.
+
+    ``file_path`` is a ``_metadata.file_path``, which is URL-encoded.  ``root``
+    may be relative.  A file that doesn't lie under it raises, so no row gets
+    lost for want of a key.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    full = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().getPath().rstrip("/") + "/"
+    plain = F.url_decode(F.replace(F.regexp_replace(file_path, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    return F.when(plain.startswith(full), F.substring(plain, len(full) + 1, 1 << 30)).otherwise(
+        F.raise_error(F.concat(plain, F.lit(f" doesn't lie under {full}"))))
 
 
 def scan_landed_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -149,7 +156,7 @@ def scan_landed_documents(spark: SparkSession, path: str) -> DataFrame:
     rather than lost.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").load(path)
-    key = relative_key(F.col("path"), path)
+    key = relative_key(spark, F.col("_metadata.file_path"), path)
     out = files.select(
         F.xxhash64(key).alias("doc_id"),
         F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), F.expr(EPOCH_NTZ)).alias("landed_at"),

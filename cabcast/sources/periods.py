@@ -11,6 +11,7 @@ and a load that fails before its commit changes nothing.
 from __future__ import annotations
 
 import time
+from hashlib import sha1
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from cabcast.sources.store import literal_rows, new_run_id
 
 COMMITS = "_period_commits"
 PERIOD_DIR = "_period"
+#: Stands for the run of a period that was replaced by no rows.
+NO_ROWS = "none"
 COMMIT_SCHEMA = T.StructType([
     T.StructField("period_hash", T.StringType(), False),
     T.StructField("period", T.StringType(), True),
@@ -40,9 +43,16 @@ class PeriodStore:
     def _hash(self) -> F.Column:
         return F.sha1(F.coalesce(F.col(self.period_col), F.lit("")))
 
-    def write(self, rows: DataFrame, tag: str | None = None) -> str:
+    def replace(self, rows: DataFrame, period: str) -> str:
+        """Replace one period by exactly ``rows``, which may be none; rows of another period raise."""
+        own = F.when(F.col(self.period_col) == period, F.col(self.period_col)).otherwise(
+            F.raise_error(F.concat(F.lit(f"expected rows of {period}, found "), F.coalesce(F.col(self.period_col), F.lit("null")))))
+        return self.write(rows.withColumn(self.period_col, own), periods=[period])
+
+    def write(self, rows: DataFrame, tag: str | None = None, periods: list[str] | None = None) -> str:
         """Store ``rows``; every period present in them is replaced by exactly these rows.
 
+        ``periods`` names periods to replace even if ``rows`` has none of them.
         ``tag`` is recorded with the commit (see ``has_tag``).
         """
         run_id = new_run_id()
@@ -50,16 +60,18 @@ class PeriodStore:
         rows.withColumn(PERIOD_DIR, self._hash()).write.mode("overwrite").partitionBy(PERIOD_DIR).parquet(run_path)
         # One row per period written (a handful of object keys), read back from
         # the written folders' period column rather than by recomputing the input.
-        written = self.spark.read.parquet(run_path).select(PERIOD_DIR, self.period_col)
-        periods = written.distinct().collect()
-        now = time.time_ns()
-        commits = [(p[PERIOD_DIR], p[self.period_col], run_id, now, tag) for p in periods]
+        stored = rows.schema.add(PERIOD_DIR, "string")
+        written = self.spark.read.schema(stored).parquet(run_path).select(PERIOD_DIR, self.period_col)
+        found = {p[PERIOD_DIR]: p[self.period_col] for p in written.distinct().collect()}
+        emptied = {sha1(p.encode()).hexdigest(): p for p in periods or []}
+        log = self._log()
+        last = (log.agg(F.max("committed_ns")).first()[0] or 0) if log is not None else 0
+        now = max(time.time_ns(), last + 1)  # the newest commit wins even if the clock has stepped back
+        commits = [(key, period, run_id if key in found else NO_ROWS, now, tag) for key, period in (emptied | found).items()]
         if commits:
             literal_rows(self.spark, commits, COMMIT_SCHEMA).write.mode("append").parquet(f"{self.root}/{COMMITS}")
         return run_id
 
-    replace = write
-
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/{COMMITS}")
@@ -84,7 +96,7 @@ class PeriodStore:
             F.max(F.struct("committed_ns", "run_id")).alias("c")
         ).select("period_hash", F.col("c.run_id").alias("run_id"))
         # One folder per period: the file list of the scan.
-        folders = [f"{self.root}/run={r['run_id']}/{PERIOD_DIR}={r['period_hash']}" for r in latest.collect()]
+        folders = [f"{self.root}/run={r['run_id']}/{PERIOD_DIR}={r['period_hash']}" for r in latest.where(F.col("run_id") != NO_ROWS).collect()]
         if not folders:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)

@@ -144,7 +144,9 @@ class TableStore:
     def commit(self, tables: list[str], run_id: str, note: dict | None = None) -> None:
         """Make ``run_id`` the current version of ``tables`` in one appended commit row."""
         note_text = json.dumps(note) if note is not None else None
-        row = literal_rows(self.spark, [(run_id, list(tables), time.time_ns(), note_text)], COMMIT_SCHEMA)
+        last = max((c["committed_ns"] for c in self.latest_commits(list(tables)).values()), default=0)
+        after = max(time.time_ns(), last + 1)  # the newest commit wins even if the clock has stepped back
+        row = literal_rows(self.spark, [(run_id, list(tables), after, note_text)], COMMIT_SCHEMA)
         row.write.mode("append").parquet(f"{self.root}/{COMMITS}")
 
     def replace(self, tables: Mapping[str, DataFrame], run_id: str | None = None, note: dict | None = None) -> str:

@@ -9,7 +9,7 @@ together; a late-landing older document never replaces a newer one.
 
 Exactly-once effect: the stream checkpoint records which files each batch
 read, and a replayed batch recomputes the same document's predictions and
-publishes them again under a new run of the same batch.
+publishes them again in the same folders.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from cabcast.plans import forecast as FP
 from cabcast.plans import history as HP
 from cabcast.schemas import FORECAST_DOCS
 from cabcast.sources.files import relative_key
-from cabcast.sources.store import TableStore, new_run_id
+from cabcast.sources.store import TableStore
+from cabcast.streaming.trips import stream_name
 
 QUARANTINE = "quarantine"
 
@@ -36,13 +37,15 @@ def is_newer(candidate: dict, published: dict | None) -> bool:
     return (candidate["fetch_dt"], candidate["doc_id"]) > (published["fetch_dt"], published["doc_id"])
 
 
-def publish_batch(batch: DataFrame, batch_id: int, history_store: TableStore, out_store: TableStore) -> None:
-    """Handle one micro-batch of landed documents."""
+def publish_batch(
+    batch: DataFrame, batch_id: int, history_store: TableStore, out_store: TableStore, stream: str = "loaded",
+) -> None:
+    """Handle one micro-batch of landed documents; the same batch of the same stream writes the same folders."""
     verdicts = FC.document_verdicts(FC.parse_documents(batch))
     invalid = verdicts.where(~F.col("valid")).select(
         "doc_id", "landed_at", "src_key", "body", "reason", F.lit(batch_id).alias("batch_id")
     )
-    invalid.write.mode("append").parquet(f"{out_store.root}/{QUARANTINE}")
+    invalid.write.mode("overwrite").parquet(f"{out_store.root}/{QUARANTINE}/batch={stream}-{batch_id}")
 
     valid = verdicts.where(F.col("valid")).withColumn("fetch_dt", F.col("doc.current.dt").cast("bigint"))
     # The batch's newest valid document: a single row.
@@ -57,7 +60,7 @@ def publish_batch(batch: DataFrame, batch_id: int, history_store: TableStore, ou
     city_h, area_h = HP.read_history(history_store)
     city, area = FP.forecast_tables(hours, city_h, area_h)
     note = dict(candidate, batch_id=batch_id)
-    FP.publish_forecasts(out_store, city, area, run_id=new_run_id(seq=batch_id), note=note)
+    FP.publish_forecasts(out_store, city, area, run_id=f"{stream}-{batch_id}", note=note)
 
 
 def document_table_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -81,7 +84,7 @@ def landed_json_stream(spark: SparkSession, landing_dir: str, files_per_batch: i
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     raw = reader.load(landing_dir)
-    key = relative_key(F.col("_metadata.file_path"), landing_dir)
+    key = relative_key(spark, F.col("_metadata.file_path"), landing_dir)
     landed = F.timestamp_add("MICROSECOND", F.unix_micros(F.col("_metadata.file_modification_time")), F.expr(EPOCH_NTZ))
     return raw.select(
         F.xxhash64(key).alias("doc_id"), landed.alias("landed_at"), key.alias("src_key"), F.col("value").alias("body")
@@ -98,7 +101,7 @@ def start_forecast_refresh(
 ) -> StreamingQuery:
     """Start the refresh over a stream of landed documents (see the two readers above)."""
     writer = docs.writeStream.foreachBatch(
-        lambda df, bid: publish_batch(df, bid, history_store, out_store)
+        lambda df, bid: publish_batch(df, bid, history_store, out_store, stream_name(df))
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()

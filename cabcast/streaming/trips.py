@@ -1,23 +1,18 @@
 """Hourly metrics and history kept current while trip rows arrive as a stream.
 
 Each micro-batch of raw trips is cleaned and reduced to per (hour, area, cab)
-partial sums and ride counts.  Those partials are exact and mergeable, so
-they are added into a stored partial table split by month: only the months
-the batch touches are read and rewritten, however old they are, which is how
-late trips update the hours they belong to.  The hourly city and area metrics
-of the touched months are then recomputed from their complete partials and
-replace those months in the stored hourly table.  The history tables are rebuilt from
-the hourly table, whose size grows with the time span and the number of
-areas, not with the number of trips.
-
-Exactly once: every step of a batch is tagged with its batch id.  A replayed
-batch whose partials were already added skips that step; the later steps
-recompute from stored tables and are safe to repeat.
+sums and ride counts, and these are appended to a stored table.  Sums add up,
+so readers merge them, and late trips count in the hours they belong to.  A
+batch writes in proportion to its own rows, never to what is stored.
+
+Exactly once: a batch owns one folder, named by its stream and its number, and
+a replay writes that folder again.  A stream started with a new checkpoint has
+a new name, so its batches never take the place of earlier ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -27,11 +22,8 @@ from cabcast.operators import trips as TR
 from cabcast.operators import weather as W
 from cabcast.plans import history as HP
 from cabcast.schemas import TRIPS
-from cabcast.sources.periods import PeriodStore
 from cabcast.sources.store import TableStore, new_run_id
 
-MONTH = "month_key"
-NO_HOUR = "none"
 PARTIAL_SCHEMA = T.StructType([
     T.StructField("startrnd", T.TimestampNTZType(), True),
     T.StructField("comm_pick", T.StringType(), True),
@@ -40,77 +32,47 @@ PARTIAL_SCHEMA = T.StructType([
     T.StructField("sum_permile", T.DoubleType(), True),
     T.StructField("sum_permin", T.DoubleType(), True),
     T.StructField("rides", T.LongType(), True),
-    T.StructField(MONTH, T.StringType(), True),
 ])
 HOURLY_COLUMNS = ["grain", "startrnd", "comm_pick", *TR.HOURLY_COLUMNS]
-HOURLY_SCHEMA = T.StructType(
-    [T.StructField("grain", T.StringType(), True), T.StructField("startrnd", T.TimestampNTZType(), True),
-     T.StructField("comm_pick", T.StringType(), True), T.StructField("taxis", T.LongType(), True),
-     T.StructField("sum_fares", T.DoubleType(), True), T.StructField("avg_permile", T.DoubleType(), True),
-     T.StructField("avg_permin", T.DoubleType(), True), T.StructField("rides", T.LongType(), True),
-     T.StructField("d_hr_cab", T.DoubleType(), True), T.StructField("avg_perride", T.DoubleType(), True),
-     T.StructField(MONTH, T.StringType(), True)]
-)
 SUMS = ["sum_total", "sum_permile", "sum_permin", "rides"]
 
 
-def _month_key(hour: Column) -> Column:
-    """Storage period of an hour: its month, or a fixed key for unparseable start times."""
-    return F.coalesce(F.date_format(hour, "yyyy-MM"), F.lit(NO_HOUR))
-
-
 def batch_partials(trips: DataFrame) -> DataFrame:
-    """Per (startrnd, comm_pick, taxi) sums of one batch of raw trips, with their month."""
+    """Per (startrnd, comm_pick, taxi) sums of one batch of raw trips."""
     clean = TR.clean_trips(trips)
-    partials = clean.groupBy("startrnd", "comm_pick", "taxi").agg(
+    return clean.groupBy("startrnd", "comm_pick", "taxi").agg(
         F.sum("total").alias("sum_total"),
         F.sum("permile").alias("sum_permile"),
         F.sum("permin").alias("sum_permin"),
         F.count(F.lit(1)).alias("rides"),
     )
-    return partials.withColumn(MONTH, _month_key(F.col("startrnd")))
 
 
 def hourly_rows(partials: DataFrame) -> DataFrame:
-    """Hourly metrics of both grains from complete per-cab partials, with their month."""
+    """Hourly metrics of both grains from complete per-cab partials."""
     p = partials.repartition("startrnd")
     city = TR.hourly_city_metrics(p).select(
         F.lit("city").alias("grain"), "startrnd", F.lit(None).cast("string").alias("comm_pick"), *TR.HOURLY_COLUMNS)
     area = TR.hourly_area_metrics(p).select(F.lit("area").alias("grain"), "startrnd", "comm_pick", *TR.HOURLY_COLUMNS)
-    return city.unionByName(area).withColumn(MONTH, _month_key(F.col("startrnd")))
+    return city.unionByName(area)
 
 
 class TripTables:
-    """Stored per-cab partials and hourly metrics, both split by month, under ``root``."""
+    """The sums of all batches, under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.partials = PeriodStore(spark, f"{root.rstrip('/')}/partials", period_col=MONTH)
-        self.hourly = PeriodStore(spark, f"{root.rstrip('/')}/hourly", period_col=MONTH)
-
-    def apply(self, trips: DataFrame, batch_id: int) -> list[str]:
-        """Add one batch of raw trips; returns the months it touched."""
-        fresh = batch_partials(trips).persist()
-        try:
-            # The months one batch touches: a short list.
-            months = [r[MONTH] for r in fresh.select(MONTH).distinct().collect()]
-            if not months:
-                return []
-            tag = f"batch-{batch_id}"
-            if not self.partials.has_tag(tag):
-                old = self.partials.read(PARTIAL_SCHEMA, months)
-                merged = old.unionByName(fresh).groupBy("startrnd", "comm_pick", "taxi", MONTH).agg(
-                    *[F.sum(c).alias(c) for c in SUMS]
-                )
-                self.partials.write(merged, tag=tag)
-            self.hourly.write(hourly_rows(self.partials.read(PARTIAL_SCHEMA, months)), tag=tag)
-            return months
-        finally:
-            fresh.unpersist()
+        self.root = f"{root.rstrip('/')}/partials"
+
+    def apply(self, trips: DataFrame, batch_id: int, stream: str = "loaded") -> None:
+        """Add one batch of raw trips; the same batch of the same stream is added once."""
+        batch_partials(trips).write.mode("overwrite").parquet(f"{self.root}/batch={stream}-{batch_id}")
 
     def hourly_metrics(self) -> DataFrame:
-        """All hourly metrics of both grains."""
-        return self.hourly.read(HOURLY_SCHEMA).select(*HOURLY_COLUMNS)
+        """All hourly metrics of both grains, from the merged sums."""
+        stored = self.spark.read.schema(PARTIAL_SCHEMA).parquet(self.root)
+        merged = stored.repartition("startrnd").groupBy("startrnd", "comm_pick", "taxi").agg(*[F.sum(c).alias(c) for c in SUMS])
+        return hourly_rows(merged).select(*HOURLY_COLUMNS)
 
     def history(self, weather: DataFrame) -> tuple[DataFrame, DataFrame]:
         """(city history, area history) from the stored hourly metrics."""
@@ -129,6 +91,14 @@ def read_trip_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
     return reader.parquet(landing_dir)
 
 
+def stream_name(batch: DataFrame) -> str:
+    """The id of the streaming query that runs this batch; it is kept in the query's checkpoint."""
+    name = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not name:
+        raise ValueError("a batch can be named only inside a streaming query")
+    return name
+
+
 def _start(trips: DataFrame, handle, checkpoint: str, processing_time: str | None, available_now: bool) -> StreamingQuery:
     writer = trips.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -140,7 +110,7 @@ def start_hourly_metrics_stream(
     processing_time: str | None = "5 minutes", available_now: bool = False,
 ) -> StreamingQuery:
     """Keep the stored hourly city and area metrics current from a trip stream."""
-    return _start(trips, lambda df, bid: tables.apply(df, bid), checkpoint, processing_time, available_now)
+    return _start(trips, lambda df, bid: tables.apply(df, bid, stream_name(df)), checkpoint, processing_time, available_now)
 
 
 def start_history_stream(
@@ -150,7 +120,7 @@ def start_history_stream(
     """Keep both history tables current from a trip stream; weather is a static table."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tables.apply(batch, batch_id)
+        tables.apply(batch, batch_id, stream_name(batch))
         city, area = tables.history(weather)
         store.replace({HP.AREA_TABLE: area, HP.CITY_TABLE: city}, run_id=new_run_id(seq=batch_id),
                       note={"batch_id": batch_id})

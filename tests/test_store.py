@@ -58,6 +58,6 @@ def test_period_refresh_replaces_only_its_period(spark, scratch):
     periods.write(spark.createDataFrame(
         [("a", 1, "taxi/trips_2019.csv"), ("b", 2, "taxi/trips_2020.csv"), ("b", 2, "taxi/trips_2020.csv"),
          ("c", 3, "taxi/trips_2020.csv")], schema))
-    periods.replace(spark.createDataFrame([("b", 20, "taxi/trips_2020.csv"), ("d", 4, "taxi/trips_2020.csv")], schema))
+    periods.replace(spark.createDataFrame([("b", 20, "taxi/trips_2020.csv"), ("d", 4, "taxi/trips_2020.csv")], schema), "taxi/trips_2020.csv")
     got = _rows(periods.read(spark.createDataFrame([], schema).schema))
     assert got == [("a", 1, "taxi/trips_2019.csv"), ("b", 20, "taxi/trips_2020.csv"), ("d", 4, "taxi/trips_2020.csv")]
