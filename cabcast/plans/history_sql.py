@@ -6,7 +6,7 @@ compares the results with the Spark queries.
 """
 
 # Shape check of a trip start text, then parse and truncate to the hour.
-_START_HOUR = (
+START_HOUR = (
     "CASE WHEN regexp_full_match(start_str, "
     "'[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)') "
     "THEN date_trunc('hour', try_strptime(start_str, '%m/%d/%Y %I:%M:%S %p')) END"
@@ -26,7 +26,7 @@ SELECT id, taxi, comm_pick, coalesce(fare, 0e0) AS fare, coalesce(tip, 0e0) AS t
 FROM trips
 """
 
-TRIP_HOUR_SQL = f"SELECT id, start_str, {_START_HOUR} AS startrnd FROM trips"
+TRIP_HOUR_SQL = f"SELECT id, start_str, {START_HOUR} AS startrnd FROM trips"
 
 TRIP_INCOME_SQL = f"SELECT id, {_TOTAL} AS total FROM trips"
 
@@ -35,15 +35,15 @@ RATE_PER_MILE_SQL = f"SELECT id, {_PERMILE} AS permile FROM trips"
 RATE_PER_MINUTE_SQL = f"SELECT id, {_PERMIN} AS permin FROM trips"
 
 
-def _clean(source: str) -> str:
+def clean_sql(source: str) -> str:
     return f"""
-SELECT id, taxi, comm_pick, {_START_HOUR} AS startrnd, {_TOTAL} AS total,
+SELECT id, taxi, comm_pick, {START_HOUR} AS startrnd, {_TOTAL} AS total,
        {_PERMILE} AS permile, {_PERMIN} AS permin
 FROM {source} WHERE trip_tot < 500e0
 """
 
 
-CLEAN_TRIPS_SQL = _clean("trips")
+CLEAN_TRIPS_SQL = clean_sql("trips")
 
 _BINNED = """
 SELECT date_trunc('hour', date) AS timernd, CAST(isodow(date) AS INTEGER) AS day,
@@ -83,7 +83,7 @@ def hourly_sql(keys: str, source: str = "trips") -> str:
 SELECT {keys}, count(DISTINCT taxi) AS taxis, sum(total) AS sum_fares,
        avg(permile) AS avg_permile, avg(permin) AS avg_permin, count(*) AS rides,
        sum(total) / nullif(count(DISTINCT taxi), 0) AS d_hr_cab, sum(total) / count(*) AS avg_perride
-FROM ({_clean(source)}) c GROUP BY {keys}
+FROM ({clean_sql(source)}) c GROUP BY {keys}
 """
 
 

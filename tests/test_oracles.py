@@ -10,6 +10,8 @@ from cabcast.plans import forecast as fp
 from cabcast.plans import forecast_sql as fs
 from cabcast.plans import history as hp
 from cabcast.plans import history_sql as hs
+from cabcast.plans import reports as rp
+from cabcast.plans import reports_sql as rs
 from cabcast.plans import views as vp
 from cabcast.plans import views_sql as vs
 from tests.conftest import data_dir
@@ -68,6 +70,10 @@ CASES = [
     (vp.area_map_view, vs.AREA_MAP_VIEW_SQL),
     (fp.forecast_backtest, fs.FORECAST_BACKTEST_SQL),
     (hp.history_coverage, hs.HISTORY_COVERAGE_SQL),
+    (rp.cab_shifts, rs.CAB_SHIFTS_SQL),
+    (rp.trip_completeness, rs.TRIP_COMPLETENESS_SQL),
+    (rp.weather_effect, rs.WEATHER_EFFECT_SQL),
+    (rp.area_forecast_by_name, rs.AREA_FORECAST_BY_NAME_SQL),
 ]
 
 DATA_SETS = [name for name in ("sf0.001", "odd") if os.path.isdir(data_dir(name))]
