@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Q = 10
@@ -164,6 +164,15 @@ class Passages(NamedTuple):
         return kept
 
 
+def _parts(benchmark: DataFrame, edits: float, shortest: int) -> Iterator[Passages]:
+    """The benchmark's passages in parts of bounded size, which don't depend on the order of its rows."""
+    items = benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
+    parts = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BENCHMARK_PART
+    for part in range(parts):
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).distinct()
+        yield Passages.of(sorted(((r["item_id"], r["text"]) for r in own.collect()), key=str), edits, shortest)
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, edits: float = 0.08, shortest: int = 40) -> DataFrame:
     """(doc_id, item_id, start, end, edits): where a text of ``docs`` holds a text of ``benchmark``.
 
@@ -173,23 +182,31 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, edits: float = 0.08, sh
     each in a pass of its own.  Null and empty texts hold nothing; repeated
     rows are each searched.
     """
-    items = benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
-    parts = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BENCHMARK_PART
-
-    def matches(part: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).distinct()
-        passages = Passages.of(sorted((r["item_id"], r["text"]) for r in own.collect()), edits, shortest)
-
+    def matches(passages: Passages) -> DataFrame:
         def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                rows = [(d, *m) for d, t in zip(batch["doc_id"], batch["text"]) for m in sorted(passages.search(t))]
+                rows = [(d, *m) for d, t in zip(batch["doc_id"], batch["text"]) for m in sorted(passages.search(t), key=str)]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "start", "end", "edits"])
 
         return docs.where("text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(search, MATCHES)
 
-    return reduce(DataFrame.unionByName, map(matches, range(parts)))
+    return reduce(DataFrame.unionByName, map(matches, _parts(benchmark, edits, shortest)))
+
+
+def _holds(text: Column, passages: Passages) -> Column:
+    @F.pandas_udf("boolean")
+    def holds(texts: pd.Series) -> pd.Series:
+        return pd.Series([bool(t and passages.search(t)) for t in texts], dtype=bool)
 
+    return holds(text)
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a passage of ``benchmark``."""
-    return docs.join(find_passages(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, edits: float = 0.08, shortest: int = 40) -> DataFrame:
+    """``docs`` without those that hold a passage of ``benchmark`` (see ``find_passages``).
+
+    Each row is judged by its own text, so nothing is shuffled, and rows with
+    a null or repeated doc_id are judged like any other.
+    """
+    for passages in _parts(benchmark, edits, shortest):
+        docs = docs.where(~_holds(F.col("text"), passages))
+    return docs

@@ -16,12 +16,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     """At most ``per_class`` documents of each class, with their label as ``_label``.
 
     The labels are chosen first, by the hash of their id, so the join sends at
-    most ``2 * per_class`` ids to the executors and never moves a text.
-    ``unseen`` marks rows to leave out.
+    most ``2 * per_class`` ids to the executors and moves no other text than
+    the chosen ones.  A repeated document counts once.  ``unseen`` marks rows
+    to leave out.
     """
     known = labels.where(~unseen).select("doc_id", F.col(label).cast("int").alias("_label"))
     chosen = [known.where(F.col("_label") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for c in (0, 1)]
-    return docs.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
+    return docs.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").dropDuplicates(["doc_id", "_label"])
 
 
 def probability(logit: np.ndarray) -> np.ndarray:

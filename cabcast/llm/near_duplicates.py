@@ -202,9 +202,12 @@ def join_near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: flo
     ``threshold``.  Documents that links connect share a class, named by its
     smallest doc_id.  Texts without words are copies of one another; a null
     text is in a class of its own.  Rows with the same doc_id and text count
-    as copies.
+    as copies.  A row without a doc_id can't be named, so it has no class and
+    no links.
     """
-    narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    narrow = rows.where("doc_id is not null")
+    unnamed = rows.where("doc_id is null").select("doc_id", F.lit(None).cast("long").alias("class_id"), F.lit(0).cast("long").alias("links"))
     sketches = written(narrow.mapInPandas(
         _sketches, "doc_id long, digest binary, size int, signature binary"), "sketches")
     texts = written(
@@ -235,10 +238,14 @@ def join_near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: flo
         classes.withColumnRenamed("node", "id"), "id", "left")
     return sketches.select("doc_id", "digest").join(known, "digest", "left").select(
         "doc_id", F.coalesce("component", "id", "doc_id").alias("class_id"),
-        F.coalesce(F.col("copies") - 1 + F.coalesce("others", F.lit(0)), F.lit(0)).cast("long").alias("links"))
+        F.coalesce(F.col("copies") - 1 + F.coalesce("others", F.lit(0)), F.lit(0)).cast("long").alias("links")).unionByName(unnamed)
 
 
 def one_of_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` with one document of each class: the one with the smallest doc_id, once."""
+    """``docs`` with one document of each class: the one with the smallest doc_id, once.
+
+    Rows without a doc_id have no class and all stay.
+    """
     classes = join_near_duplicates(docs, threshold).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(classes, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    named = docs.join(classes, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.select(docs.columns).unionByName(docs.where("doc_id is null"))

@@ -142,6 +142,12 @@ def quality(text: Column, declared: Column, model: QualityModel) -> Column:
     return score(text, declared.cast("double"))
 
 
+def _scores(docs: DataFrame, labels: DataFrame, unseen: Column, per_class: int, declared: str) -> Column:
+    length = F.col(declared).cast("double")
+    sample = labelled_sample(docs.select("doc_id", "text", length.alias("declared")), labels, "quality", per_class, unseen)
+    return quality(F.col("text"), length, fit(sample))
+
+
 def score_documents(
     docs: DataFrame, labels: DataFrame, unseen: Column, per_class: int = 4000, good_from: float = 0.3,
     declared: str = "n_chars",
@@ -153,7 +159,13 @@ def score_documents(
     as its source gives it; a null counts as 0.  All columns and rows of
     ``docs`` stay, repeated ones too.
     """
-    sample = labelled_sample(docs.withColumn("declared", F.col(declared).cast("double")), labels, "quality", per_class, unseen)
-    model = fit(sample)
-    scored = docs.withColumn("score", quality(F.col("text"), F.col(declared), model))
+    scored = docs.withColumn("score", _scores(docs, labels, unseen, per_class, declared))
     return scored.withColumn("predicted", (F.col("score") >= good_from).cast("int"))
+
+
+def without_poor(
+    docs: DataFrame, labels: DataFrame, unseen: Column, per_class: int = 4000, good_from: float = 0.3,
+    declared: str = "n_chars",
+) -> DataFrame:
+    """``docs`` as they are, but for those that score less than ``good_from`` (see ``score_documents``)."""
+    return docs.where(_scores(docs, labels, unseen, per_class, declared) >= good_from)

@@ -113,8 +113,10 @@ def fit(labelled: DataFrame, width: int = 8, rounds: int = 4, steps: int = 60, s
 
     Embeddings start on one line, placed by how often toxic texts hold the
     n-gram.  Then, in rounds, each text is represented by the passages that
-    look worst so far, and embeddings and softmax descend together.  Without
-    words in both classes the model scores every text 0.
+    look worst so far, and embeddings and softmax descend together.  Harmless
+    texts weigh three times as much as toxic ones, because they are far more
+    common outside the sample.  Without words in both classes the model scores
+    every text 0.
     """
     sample, rng = _read(labelled), np.random.default_rng(seed)
     line = rng.normal(0, 1, width)
@@ -136,7 +138,7 @@ def fit(labelled: DataFrame, width: int = 8, rounds: int = 4, steps: int = 60, s
         of = np.nonzero(inside)[0][of]
         used, grams = np.unique(grams, return_inverse=True)
         size, labels = np.bincount(of, minlength=len(chosen)), sample.labels[sample.text_of[chosen]]
-        weight = np.where(labels == 1, 1 / max(1, labels.sum()), 1 / max(1, (1 - labels).sum())) / 2
+        weight = np.where(labels == 1, 1 / max(1, labels.sum()), 3 / max(1, (1 - labels).sum())) / 4
         for _ in range(steps):
             known = model.embeddings[used]
             average = np.stack([np.bincount(of, known[grams, k], len(chosen)) for k in range(width)], axis=1) / size[:, None]
@@ -187,6 +189,11 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     return score(text)
 
 
+def _scores(docs: DataFrame, labels: DataFrame, unseen: Column, per_class: int) -> Column:
+    sample = labelled_sample(docs.select("doc_id", "text"), labels, "toxic", per_class, unseen)
+    return toxicity(F.col("text"), fit(sample))
+
+
 def score_documents(
     docs: DataFrame, labels: DataFrame, unseen: Column, per_class: int = 2000, toxic_from: float = 0.7,
 ) -> DataFrame:
@@ -195,6 +202,12 @@ def score_documents(
     ``labels`` holds (doc_id, toxic); rows where ``unseen`` is true are never
     learned from.  All columns and rows of ``docs`` stay, repeated ones too.
     """
-    model = fit(labelled_sample(docs, labels, "toxic", per_class, unseen))
-    scored = docs.withColumn("score", toxicity(F.col("text"), model))
+    scored = docs.withColumn("score", _scores(docs, labels, unseen, per_class))
     return scored.withColumn("predicted", (F.col("score") >= toxic_from).cast("int"))
+
+
+def without_toxic(
+    docs: DataFrame, labels: DataFrame, unseen: Column, per_class: int = 2000, toxic_from: float = 0.7,
+) -> DataFrame:
+    """``docs`` as they are, but for those that score ``toxic_from`` or more (see ``score_documents``)."""
+    return docs.where(_scores(docs, labels, unseen, per_class) < toxic_from)

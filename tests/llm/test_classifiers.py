@@ -56,3 +56,13 @@ def test_odd_rows_keep_their_place_and_get_a_score(spark, score, label):
     found = score(docs, labels, F.lit(False)).collect()
     assert len(found) == 5 and all(0 <= r["score"] <= 1 and r["extra"] == 1 for r in found)
     assert score(docs.limit(0), labels.limit(0), F.lit(False)).count() == 0
+
+
+@pytest.mark.parametrize("kept, label, bad", [(toxicity.without_toxic, "toxic", 1), (quality.without_poor, "quality", 0)])
+def test_rejected_documents_go_and_others_stay_as_they_are(spark, prose, kept, label, bad):
+    # "grubbler" is a made-up insult; the columns bear names that the models use
+    rows = [(i, prose(40) if i % 3 else "grubbler%%% " * 40, 300, "own", i, 1 - bad if i % 3 else bad) for i in range(200)]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, n_chars long, score string, _label long, {label} int")
+    found = kept(docs, docs.select("doc_id", label), F.lit(False))
+    assert found.columns == docs.columns
+    assert {(r["doc_id"], r["score"], r["_label"]) for r in found.collect()} == {(i, "own", i) for i in range(200) if i % 3}

@@ -46,7 +46,8 @@ def test_classes_and_links_equal_brute_force(spark, prose, monkeypatch):
     again = {r["doc_id"]: (r["class_id"], r["links"]) for r in near_duplicates.join_near_duplicates(docs).collect()}
     assert again == {i: (root[i], links[i]) for i in links}
     assert near_duplicates.join_near_duplicates(docs.limit(0)).count() == 0
-    assert near_duplicates.one_of_each(docs.union(docs)).count() == len(set(root))
+    unnamed = docs.where("doc_id < 2").withColumn("doc_id", F.lit(None).cast("long"))
+    assert near_duplicates.one_of_each(docs.union(docs).union(unnamed)).count() == len(set(root)) + 2
 
 
 def test_passages_are_found_with_edits_and_clean_texts_are_not(spark, prose):
@@ -61,7 +62,9 @@ def test_passages_are_found_with_edits_and_clean_texts_are_not(spark, prose):
     assert texts[0][exact["start"]:exact["end"]] == passages[0].upper() and exact["edits"] == 0
     assert next(r for r in found if r["doc_id"] == 1)["edits"] == 3
     assert decontamination.find_passages(docs, benchmark.limit(0)).count() == 0
-    assert {r["doc_id"] for r in decontamination.without_benchmark(docs, benchmark).collect()} == {2, 3, 4}
+    same_id = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    for some in (docs, same_id):
+        assert {r["item_id"] for r in decontamination.without_benchmark(some, benchmark).collect()} == {2, 3, 4}
 
 
 @pytest.fixture
