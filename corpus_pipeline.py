@@ -22,24 +22,22 @@ from cabcast.llm.tables import written
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
-    scored = toxicity.score_documents(docs, table(spark, sf_dir, "labels"), held_out(3, 1))
-    return scored.where("predicted = 0").select(docs.columns)
+    return toxicity.without_toxic(docs, table(spark, sf_dir, "labels"), held_out(3, 1))
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model accepts."""
-    scored = quality.score_documents(docs, table(spark, sf_dir, "labels"), held_out(5, 0))
-    return scored.where("predicted = 1").select(docs.columns)
+    return quality.without_poor(docs, table(spark, sf_dir, "labels"), held_out(5, 0))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return near_duplicates.one_of_each(docs).select(docs.columns)
+    return near_duplicates.one_of_each(docs)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without benchmark passages."""
-    return decontamination.without_benchmark(docs, table(spark, sf_dir, "benchmark")).select(docs.columns)
+    return decontamination.without_benchmark(docs, table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
