@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from cabcast.llm.tables import written
 
 VERSION = "WARC/1.1"
+#: The same in a url, where it must not mark a record's start.
+ESCAPED = "%57ARC/1.1"
 CHUNK = 1 << 15
-#: Where a record ends and the next one starts.
+#: What ends a head, and a record.
 END = "\r\n\r\n"
 HTTP = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8{END}"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -73,7 +75,7 @@ def _archive_lines(date: str):
                 own = f"<urn:page:{page}>"
                 head = {
                     "WARC-Type": "response", "WARC-Record-ID": own, "WARC-Date": date,
-                    "WARC-Target-URI": re.sub(r"\s", "%20", url or "") or own[1:-1],
+                    "WARC-Target-URI": re.sub(r"\s", "%20", url or "").replace(VERSION, ESCAPED) or own[1:-1],
                     "WARC-Payload-Digest": f"sha1:{digest}", "Payload-Length": size,
                 }
                 if refers != page:
@@ -129,9 +131,9 @@ def _parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             head, _, block = raw.partition(END.encode())
             fields = dict(line.split(": ", 1) for line in head.decode("utf-8").split("\r\n") if ": " in line)
             length, kind = int(fields["Content-Length"]), fields["WARC-Type"]
-            if len(block) < length:
-                raise ValueError(f"{fields['WARC-Record-ID']} has {len(block)} of {length} bytes")
-            block = block[:length]  # a file's last record is followed by its end mark
+            if block[length:] != END.encode():
+                raise ValueError(f"{fields['WARC-Record-ID']} has {len(block) - len(END)} bytes instead of {length}")
+            block = block[:length]
             if kind == "response":
                 block = block.partition(END.encode())[2]
             refers = re.search(r"\d+", fields.get("WARC-Refers-To", ""))
@@ -173,10 +175,14 @@ def _records(rows: list[tuple]) -> pd.DataFrame:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per page of the archives that ``write_archives`` left under ``path``.
 
-    Raises if a payload differs from its digest.  Only records of several
-    segments are shuffled, to bring their chunks together.
+    Raises if a payload differs from its digest, or a record from its length.
+    Only records of several segments are shuffled, to bring their chunks
+    together.
+
+    Records are split at their version line alone.  Spark can miss a separator
+    that begins with a line break if another line break comes before it.
     """
-    raw = spark.read.option("lineSep", f"{END}{VERSION}\r\n").text(path)
+    raw = spark.read.option("lineSep", f"{VERSION}\r\n").text(path).where("value != ''")  # a file starts with the line
     segmented = F.substring_index("value", END, 1).contains("\r\nWARC-Segment-Number: ")
     lines = lambda some: raw.where(some).select(F.col("value").cast("binary").alias("value")).mapInPandas(_parsed, CHUNKS)
     apart = lines(segmented).repartition("page_id").sortWithinPartitions("page_id", "segment")

@@ -28,6 +28,13 @@ def test_archives_round_trip(spark, scratch):
     warc.write_archives(pages.limit(0), f"{scratch}/none")
 
 
+def test_no_record_is_missed_where_payloads_are_empty(spark, scratch):
+    pages = spark.range(0, 150_000, 1, 1).select(
+        F.col("id").alias("page_id"), F.lit("http://a.b/WARC/1.1").alias("url"), F.lit("").alias("html"))
+    warc.write_archives(pages, scratch + "/empty")
+    assert warc.read_archives(spark, scratch + "/empty").select("page_id").distinct().count() == 150_000
+
+
 def test_a_host_with_few_pages_is_judged_by_its_domain(spark):
     bad = [(f"http://Spam{i % 5}.Bad.com/x", 1) for i in range(300)] + [("http://new.bad.com", 1), ("http://one.good.org/", 1)]
     good = [(f"https://h{i % 7}.good.org/p?q=1", 0) for i in range(300)]
