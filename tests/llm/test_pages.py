@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+from collections import Counter
 from hashlib import sha1
 
 import numpy as np
@@ -35,6 +36,19 @@ def test_no_record_is_missed_where_payloads_are_empty(spark, scratch):
     assert warc.read_archives(spark, scratch + "/empty").select("page_id").distinct().count() == 150_000
 
 
+def test_repeated_rows_and_rows_without_an_id_are_archived(spark, scratch):
+    long, last = "long page " * 9_000, (1 << 60) + 1
+    rows = [(3, long), (3, long), (3, long + "!"), (2, long), (None, long), (None, "alone" * 9_000), (None, "alone" * 9_000), (last, "x"), (-4, "x")]
+    pages = spark.createDataFrame([(i, None, t, 0) for i, t in rows], PAGES)
+    warc.write_archives(pages, f"{scratch}/repeated")
+    found = warc.read_archives(spark, f"{scratch}/repeated").collect()
+    assert Counter((r["page_id"], r["payload_bytes"], r["refers_to"]) for r in found) == Counter([
+        (3, 90_000, None), (3, 90_000, None), (3, 90_001, None), (2, 90_000, 3), (None, 90_000, 3),
+        (None, 45_000, None), (None, 45_000, None), (last, 1, None), (-4, 1, last)])
+    heads = spark.read.text(f"{scratch}/repeated").where("value like 'WARC-Record-ID: %'")
+    assert heads.count() == heads.distinct().count()
+
+
 def test_a_host_with_few_pages_is_judged_by_its_domain(spark):
     bad = [(f"http://Spam{i % 5}.Bad.com/x", 1) for i in range(300)] + [("http://new.bad.com", 1), ("http://one.good.org/", 1)]
     good = [(f"https://h{i % 7}.good.org/p?q=1", 0) for i in range(300)]
