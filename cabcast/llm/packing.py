@@ -15,6 +15,7 @@ windows.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator, Mapping
 from zlib import crc32
 
@@ -29,6 +30,8 @@ from cabcast.llm.tables import written
 #: How the tokenizer splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+#: A space between other white space.
+SPACE_RUN = re.compile(r" (?<=\s )\s")
 #: Words that a task remembers before it starts afresh.
 REMEMBERED = 400_000
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -40,7 +43,9 @@ class WordTokens(dict):
 
     ``ranks`` are the lines of a byte-pair vocabulary: base64 token, id.  The
     tokenizer never joins what stands on both sides of a space that a word
-    follows, so a text's ids are those of its words, one after the other.
+    follows, so a text's ids are those of its words, one after the other.  It
+    does join white space on both sides of a space, such as no-break spaces;
+    a text with such a run is encoded as a whole.
     """
 
     def __init__(self, ranks: bytes):
@@ -64,7 +69,7 @@ class WordTokens(dict):
 
     def text(self, text: str) -> bytes:
         first, *words = text.split(" ")
-        if not first or "" in words or END_OF_TEXT in text:
+        if not first or "" in words or END_OF_TEXT in text or SPACE_RUN.search(text):
             return self.encoded(text)
         return self.encoded(first) + b"".join(map(self.__getitem__, words))
 

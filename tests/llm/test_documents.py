@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from itertools import combinations
 from pathlib import Path
 from zlib import crc32
@@ -81,6 +82,17 @@ def test_word_by_word_tokens_equal_the_tokenizer(vocabulary):
         assert np.frombuffer(words.text(text), "<u2").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_runs_of_any_white_space_are_tokenised_as_a_whole(vocabulary):
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    words, chance = packing.WordTokens(vocabulary), random.Random(1)
+    parts = ["a", "b.", "'s", "7", " ", " ", " ", "\u00a0", "\u00a0", "\n", "\t", "\r", "\u2003", "\u3000", "\u0085", "\u200b", "\x1c"]
+    texts = ["a" + " \u00a0" * n + " b" for n in range(1, 20)] + ["".join(chance.choices(parts, k=12)) for _ in range(20_000)]
+    wrong = [t for t in texts if np.frombuffer(words.text(t), "<u2").tolist() != whole.encode(t, add_special_tokens=False).ids]
+    assert not wrong, (len(wrong), wrong[:5])
+
+
 def test_packing_is_gapless_whole_and_keeps_the_mixture(spark, prose, vocabulary):
     rows = [(i, prose(20 + i % 90), ["web", "web", "web", "books", None][i % 5]) for i in range(400)] + [(400, None, "web"), (401, prose(6000), "books"), (7, "again", "web")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
