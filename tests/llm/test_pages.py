@@ -80,6 +80,23 @@ def test_licences_are_found_in_any_dress(spark):
     assert found == {(0, "MIT", "text"), (1, "MIT-notice", "line")}
 
 
+def test_full_licence_files_are_found_with_their_titles(spark):
+    known = licences.known_licences(spark)
+    plain = {r["licence"]: r["text"] for r in reversed(known.collect())}
+    owner = "Copyright (c) 2001 A. Nobody"  # made up for the test
+    texts = {
+        "MIT": f"MIT License\n\n{owner}\n\n{plain['MIT']}",
+        "BSD-3-Clause": f"# BSD 3-Clause License\n\n{owner}\nAll rights reserved.\n\n{plain['BSD-3-Clause']}",
+        "Apache-2.0": "Apache License\nVersion 2.0, January 2004\nhttps://www.apache.org/licenses/\n" + plain["Apache-2.0"].replace(
+            "http:", "https:").replace("[yyyy] [name of copyright owner]", "2001 A. Nobody"),
+        "GPL-3.0": "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n" + plain["GPL-3.0"].partition("How to Apply")[0],
+        **{name: plain[name] for name in ["GPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"]},
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    found = licences.find_licences(docs, known).where("scope = 'text'").collect()
+    assert sorted((r["doc_id"], r["licence"]) for r in found) == sorted((name, name) for name in texts)
+
+
 def test_neighbours_are_nearly_all_found(spark, monkeypatch):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(3000, 16)).astype("float32")
