@@ -195,13 +195,14 @@ def _with_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield made[np.array(same, bool)]  # another text may bear the same id
 
 
-def join_near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float = 0.001) -> DataFrame:
+def join_near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-7) -> DataFrame:
     """(doc_id, class_id, links) for every row of ``docs`` (doc_id, text).
 
     ``links`` counts the other documents whose similarity is at least
     ``threshold``.  Documents that links connect share a class, named by its
     smallest doc_id.  Texts without words are copies of one another; a null
-    text is in a class of its own.  Rows with the same doc_id and text count
+    text is in a class of its own.  ``tolerance`` is applied at every step of the
+    pruning, before the exact comparison, so a large one loses links.  Rows with the same doc_id and text count
     as copies.  A row without a doc_id can't be named, so it has no class and
     no links.
     """

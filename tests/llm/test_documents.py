@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from inspect import signature
 from itertools import combinations
 from pathlib import Path
 from zlib import crc32
@@ -51,6 +52,13 @@ def test_classes_and_links_equal_brute_force(spark, prose, monkeypatch):
     assert near_duplicates.one_of_each(docs.union(docs).union(unnamed)).count() == len(set(root)) + 2
 
 
+def test_pruning_keeps_pairs_at_the_threshold():
+    tolerance = signature(near_duplicates.join_near_duplicates).parameters["tolerance"].default
+    matches = (np.random.default_rng(1).random((100_000, near_duplicates.HASHES), "float32") < 0.8).cumsum(1)
+    least = near_duplicates.least_matches(0.8, tolerance)
+    assert not np.any([matches[:, n - 1] < needed for n, needed in least.items()], axis=0).sum()
+
+
 def test_passages_are_found_with_edits_and_clean_texts_are_not(spark, prose):
     passages = [prose(30) for _ in range(4)]
     typo = passages[1][:60] + "x" + passages[1][62:100] + passages[1][101:]
