@@ -12,6 +12,7 @@ rate lies above a threshold, so doubt speaks for the host.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from importlib import resources
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -44,10 +45,31 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, PARTS, 2), F.lit(""))
 
 
+def public_suffixes() -> list[str]:
+    """Suffixes of several labels under which anyone can register a domain, also as they are written in urls."""
+    lines = (resources.files(__package__) / "public_suffixes.txt").read_text("utf-8").splitlines()
+    rules = [line for line in lines if not line.startswith("//")]
+    encoded = [".".join(x if x.isascii() else "xn--" + x.encode("punycode").decode() for x in r.split(".")) for r in rules]
+    return list(dict.fromkeys(rules + encoded))
+
+
 def registered_domain(host: Column, suffixes: Sequence[str] = ()) -> Column:
-    """The last two labels of a host, or three where the last two are a listed suffix (``co.uk``)."""
-    two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(*suffixes), F.substring_index(host, ".", -3)).otherwise(two) if suffixes else two
+    """The last two labels of a host, or one more than its longest listed suffix has (``co.uk``).
+
+    ``*.ck`` lists every suffix of two labels under ``ck``, and ``!www.ck``
+    makes an exception: it is a domain itself.
+    """
+    domain = F.substring_index(host, ".", -2)
+    for labels in sorted({s.count(".") + 1 for s in suffixes}):
+        own = [s for s in suffixes if s.count(".") + 1 == labels]
+        last, longer = F.substring_index(host, ".", -labels), F.substring_index(host, ".", -labels - 1)
+        listed = last.isin([s for s in own if s[0] not in "*!"])
+        if wild := [s[2:] for s in own if s.startswith("*.")]:
+            listed |= F.substring_index(host, ".", 1 - labels).isin(wild)
+        domain = F.when(listed, longer).otherwise(domain)
+        if exceptions := [s[1:] for s in own if s.startswith("!")]:
+            domain = F.when(last.isin(exceptions), last).otherwise(domain)
+    return domain
 
 
 def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:

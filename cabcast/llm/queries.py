@@ -47,7 +47,7 @@ PAGE_RULES = [
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by fixed rules and by how noisy its host's pages are."""
     pages = table(spark, folder, "pages")
-    return host_reputation.judge_pages(pages, host_reputation.noisy_page(F.col("html")), PAGE_RULES)
+    return host_reputation.judge_pages(pages, host_reputation.noisy_page(F.col("html")), PAGE_RULES, suffixes=host_reputation.public_suffixes())
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cabcast.llm import host_reputation, licences, nearest_neighbours, warc
+from cabcast.llm import host_reputation, licences, nearest_neighbours, queries, warc
 
 PAGES = "page_id long, url string, html string, record_type int"
 
@@ -60,6 +60,24 @@ def test_a_host_with_few_pages_is_judged_by_its_domain(spark):
     assert host_reputation.judge_pages(spark.createDataFrame([], PAGES), F.lit(1)).count() == 0
 
 
+def test_domains_under_a_shared_suffix_are_judged_apart(spark, scratch):
+    bad = [f"http://spam{i % 5}.bad.co.uk/x" for i in range(300)] + ["http://new.bad.co.uk/"]
+    good = [f"http://h{i % 7}.good.co.uk/" for i in range(300)] + ["http://one.good.co.uk/"]
+    rows = [(i, u, "!!!!" if u in bad else "plain words", 0) for i, u in enumerate(bad + good)]
+    spark.createDataFrame(rows, PAGES).write.parquet(f"{scratch}/pages.parquet")
+    by_host = {r["host"]: r["verdict"] for r in queries.page_verdicts(spark, scratch).collect()}
+    assert by_host["new.bad.co.uk"] == "block" and by_host["one.good.co.uk"] == "allow"
+
+
+def test_registered_domains(spark):
+    domains = {
+        "a.b.com": "b.com", "a.b.co.uk": "b.co.uk", "co.uk": "co.uk", "x.y.any.ck": "y.any.ck", "a.www.ck": "www.ck",
+        "a.b.c.kobe.jp": "b.c.kobe.jp", "a.city.kobe.jp": "city.kobe.jp", "a.b.xn--55qx5d.cn": "b.xn--55qx5d.cn", "": ""}
+    found = spark.createDataFrame([(h,) for h in domains], "host string").select(
+        "host", host_reputation.registered_domain(F.col("host"), host_reputation.public_suffixes()).alias("domain"))
+    assert {r["host"]: r["domain"] for r in found.collect()} == domains
+
+
 @pytest.mark.parametrize("url, rule", [
     ("http://a.example.net/en/1", "example.net/en/"), ("http://net/x", "net/"), ("http://a.net?x=/", None),
     ("http://internet/en/", None), ("HTTP://X.NET/EN/", "net/"), ("http://example.net/en", "net/")])
