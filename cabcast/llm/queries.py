@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabcast.llm import decontamination, host_reputation, licences, near_duplicates, nearest_neighbours, packing, quality, sharding, toxicity, warc
+from cabcast.llm import circulant_minhash, decontamination, host_reputation, licences, near_duplicates, nearest_neighbours, packing, quality, sharding, token_alignment, toxicity, warc
 from cabcast.llm.labelled import held_out
 from cabcast.sources.store import default_store_root
 
@@ -86,3 +86,15 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Where documents hold benchmark passages."""
     return decontamination.find_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near-equal documents, and whether it is the one to keep."""
+    return circulant_minhash.near_duplicates(table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the byte-level and the sentence-piece tokens of every document fit together."""
+    tokenizers = Path(os.environ["TOKENIZER_DIR"])
+    return token_alignment.align_tokens(
+        table(spark, folder, "documents"), (tokenizers / "byte_bpe_50k.json").read_bytes(), (tokenizers / "piece_bpe_32k.model").read_bytes())
