@@ -11,13 +11,15 @@ other groups are counted as pairs in a shuffle.
 
 Neither tokenizer joins what stands on both sides of a single space between
 two visible characters.  Texts are therefore cut there, and each distinct
-piece is aligned once and remembered.
+piece is encoded once and remembered.
 """
 
 from __future__ import annotations
 
 import json
+import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 from hashlib import sha256
@@ -32,7 +34,7 @@ from cabcast.llm.tables import written
 SEAM = re.compile(r"(?<=\S) (?=\S)")
 SPACE = "▁"
 #: Pieces that a task remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 #: Pairs whose counts every task holds; the counts of rarer ones are joined.
 FREQUENT = 1 << 18
 LINKS = ("row long, doc_id string, n_a long, n_b long, n_groups long, groups_sha256 string, "
@@ -50,13 +52,14 @@ def visible_bytes() -> dict[str, int]:
 
 
 class Tokenizers:
-    """Both tokenizers, built from their files' contents when first used in a task."""
+    """Both tokenizers, built from their files' contents when first used; either has 65,536 ids at most."""
 
     def __init__(self, a: bytes, b: bytes):
         self.files = a, b
 
     @cached_property
     def a(self):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         made = Tokenizer.from_str(self.files[0].decode())
@@ -93,47 +96,44 @@ class Tokenizers:
         return np.array([ids.get(t, -1) for t in self.a_bytes])
 
 
-def groups(a: list[int], b: list[int], a_bytes: list[bytes], b_bytes: list[bytes]) -> list[tuple[list[int], list[int]]]:
-    """Ids of A and B between the places where tokens of both end."""
-    found, i, j, end_a, end_b, from_a, from_b = [], 0, 0, 0, 0, 0, 0
-    while i < len(a) or j < len(b):
-        if end_a <= end_b:
-            end_a += len(a_bytes[a[i]])
-            i += 1
-        else:
-            end_b += len(b_bytes[b[j]])
-            j += 1
-        if end_a == end_b:
-            found.append((a[from_a:i], b[from_b:j]))
-            from_a, from_b = i, j
-    return found
-
-
 class Alignments(dict):
-    """Piece of text (with the space before it) -> its alignment, or None where the tokens' bytes aren't the text's."""
+    """Piece of text (with the space before it) -> its ids in A and in B, or None where their bytes aren't the text's."""
 
     def __init__(self, a: bytes, b: bytes):
         super().__init__()
-        self.both = Tokenizers(a, b)
+        self.both = both = Tokenizers(a, b)
+        self.sizes = [np.array([len(t) for t in tokens]) for tokens in (both.a_bytes, both.b_bytes)]
+        #: Each id as it is listed inside a group and at the end of its side.
+        self.listed = [np.array([[f"{i}{mark}" for i in range(len(sizes))] for mark in marks], object)
+                       for sizes, marks in zip(self.sizes, (",|", ",;"))]
 
     def learn(self, texts: list[list[str]]) -> None:
         if len(self) > REMEMBERED:
             self.clear()
         new = list({p for pieces in texts for p in pieces if p not in self})
-        both = self.both
-        for piece, a, b in zip(new, both.a.encode_batch(new, add_special_tokens=False), both.b.encode([p[1:] for p in new], num_threads=1)):
-            self[piece] = self.aligned(piece, a.ids, b)
-
-    def aligned(self, piece: str, a: list[int], b: list[int]):
-        both, text = self.both, piece.encode()
-        if b"".join([both.a_bytes[i] for i in a]) != text or b"".join([both.b_bytes[i] for i in b]) != text:
-            return None
-        cut = groups(a, b, both.a_bytes, both.b_bytes)
-        plain = [len(x) == len(y) == 1 and both.same_bytes[x[0]] == y[0] for x, y in cut]
-        same = np.array([x[0] for (x, _), p in zip(cut, plain) if p], "<i4").tobytes()
-        pairs = np.array([x[-1] << 32 | y[-1] for (x, y), p in zip(cut, plain) if not p], "<i8").tobytes()
-        listed = ";".join([f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in cut])
-        return len(a), len(b), len(cut), listed, same, pairs
+        a_bytes, b_bytes = self.both.a_bytes.__getitem__, self.both.b_bytes.__getitem__
+        found = self.both.a.encode_batch_fast(new, add_special_tokens=False)
+        for piece, a, b in zip(new, found, self.both.b.encode([p[1:] for p in new], num_threads=1)):
+            ids, text = a.ids, piece.encode()
+            same = b"".join(map(a_bytes, ids)) == text == b"".join(map(b_bytes, b))
+            self[piece] = (array("H", ids).tobytes(), array("H", b).tobytes()) if same else None
+
+    def aligned(self, a: np.ndarray, b: np.ndarray) -> tuple[int, str, np.ndarray, np.ndarray]:
+        """Number of groups, digest of their list, ids of A in plain groups, and the pairs linked by the others."""
+        end_a, end_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
+        meets = np.searchsorted(end_b, end_a)
+        cut_a = end_b[meets] == end_a
+        at_a, at_b = np.flatnonzero(cut_a), meets[cut_a]
+        cut_b = np.zeros(len(b), bool)
+        cut_b[at_b] = True
+        # In the list, a token follows those of its own side before it and those of the other side's groups so far.
+        listed = np.empty(len(a) + len(b), object)
+        listed[np.arange(len(a)) + np.append(0, at_b + 1)[np.cumsum(cut_a) - cut_a]] = self.listed[0][cut_a.astype(int), a]
+        listed[np.arange(len(b)) + (at_a + 1)[np.cumsum(cut_b) - cut_b]] = self.listed[1][cut_b.astype(int), b]
+        last_a, last_b = a[at_a], b[at_b]
+        plain = (np.diff(at_a, prepend=-1) == 1) & (np.diff(at_b, prepend=-1) == 1) & (self.both.same_bytes[last_a] == last_b)
+        digest = sha256("".join(listed.tolist())[:-1].encode()).hexdigest()
+        return len(at_a), digest, last_a[plain], last_a[~plain] << 32 | last_b[~plain]
 
 
 @lru_cache(1)
@@ -142,9 +142,9 @@ def alignments(a: bytes, b: bytes) -> Alignments:
     return Alignments(a, b)
 
 
-def _counted(values: list[bytes], dtype: str) -> tuple[bytes, bytes]:
-    found, n = np.unique(np.frombuffer(b"".join(values), dtype), return_counts=True)
-    return found.tobytes(), n.astype("<i4").tobytes()
+def _counted(values: np.ndarray, dtype: str) -> tuple[bytes, bytes]:
+    found, n = np.unique(values, return_counts=True)
+    return found.astype(dtype).tobytes(), n.astype("<i4").tobytes()
 
 
 def link_tokens(docs: DataFrame, a: bytes, b: bytes) -> DataFrame:
@@ -169,9 +169,9 @@ def link_tokens(docs: DataFrame, a: bytes, b: bytes) -> DataFrame:
                     if not parts or None in parts:
                         rows.append((0, 0, 0, "", b"", b"", b"", b""))
                         continue
-                    n_a, n_b, n_groups, listed, same, pairs = zip(*parts)
-                    rows.append((sum(n_a), sum(n_b), sum(n_groups), sha256(";".join(listed).encode()).hexdigest(),
-                                 *_counted(same, "<i4"), *_counted(pairs, "<i8")))
+                    a_ids, b_ids = (np.frombuffer(b"".join(ids), np.uint16).astype(int) for ids in zip(*parts))
+                    n_groups, digest, same, pairs = known.aligned(a_ids, b_ids)
+                    rows.append((len(a_ids), len(b_ids), n_groups, digest, *_counted(same, "<i4"), *_counted(pairs, "<i8")))
                 made = pd.DataFrame(rows, columns=["n_a", "n_b", "n_groups", "groups_sha256", "same", "same_n", "pairs", "pairs_n"])
                 made.insert(0, "row", some["row"].to_numpy())
                 made.insert(1, "doc_id", some["doc_id"].to_numpy())
