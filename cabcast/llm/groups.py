@@ -8,7 +8,7 @@ of the group.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -135,13 +135,13 @@ def _links(threshold: float):
 
 
 def linked_sets(
-    sets: DataFrame, signatures: DataFrame, bands: int, least: dict[int, int], hashes: int, threshold: float,
+    sets: DataFrame, elements: Callable[[DataFrame], DataFrame], signatures: DataFrame, bands: int, least: dict[int, int], hashes: int, threshold: float,
 ) -> DataFrame:
     """(id, component, links) of every set that has a link; a component is named by its smallest id.
 
-    ``sets`` holds distinct sets: id, size, copies and their sorted ``elements``
-    as bytes; ``signatures`` holds (id, signature), ``hashes`` 16-bit values
-    each.  Sets that agree in one of the ``bands`` are candidates, ``least``
+    ``sets`` holds distinct sets (id, size, copies) and ``signatures`` holds
+    (id, signature), ``hashes`` 16-bit values each.  ``elements`` adds to some
+    of the sets their sorted elements as bytes.  Sets that agree in one of the ``bands`` are candidates, ``least``
     prunes them by their signatures, and only then the sets themselves are
     compared.  ``links`` counts a linked set as often as it has copies.
     """
@@ -153,13 +153,12 @@ def linked_sets(
     edges = (
         candidates.select("group", "id", "signature").repartition("group").sortWithinPartitions("group")
         .mapInPandas(alike(least, hashes), "a long, b long"))
-    clusters = components(edges).withColumnRenamed("node", "id")
-    members = clusters.join(sets, "id")
-    sizes = clusters.join(sets.select("id", "size"), "id").groupBy("component").agg(
-        F.count(F.lit(1)).alias("members"), F.sum("size").alias("total"))
+    clusters = components(edges).withColumnRenamed("node", "id").join(sets, "id")
+    sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("members"), F.sum("size").alias("total"))
+    members = written(clusters.join(sizes, "component"), "clusters")  # its known size tells whether to broadcast it
     share = F.greatest(F.col("members") / BLOCK, F.col("total") / ELEMENTS)
     linked = written(
-        blocks(members.join(sizes, "component"), "component", share).select("group", "id", "side", "copies", "elements")
+        blocks(elements(members), "component", share).select("group", "id", "side", "copies", "elements")
         .repartition("group").sortWithinPartitions("group")
         .mapInPandas(_links(threshold), "id long, links long, root long"), "links")
     found = components(linked.select(F.col("id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "id")
