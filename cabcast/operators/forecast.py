@@ -24,6 +24,9 @@ HISTORY_KEYS = ["trnd", "prnd", "day", "hour"]
 ENVELOPE_FIELDS = ["t_min", "t_max", "d_min", "d_max"]
 FORECAST_OUT = ["time", "tdry", "precip", "crit"]
 
+# Greatest temperature bin, up or down, that candidates are looked for in.
+BIN_LIMIT = 10_000
+
 # Validation reasons, checked in this order.
 UNPARSEABLE, NO_OFFSET, NO_CURRENT, NO_HOURLY = "unparseable", "no_offset", "no_current", "no_hourly"
 
@@ -164,14 +167,20 @@ def with_match_key(history: DataFrame) -> DataFrame:
 def within_envelope(history: DataFrame, envelope: DataFrame) -> DataFrame:
     """History rows inside each envelope, tagged with it (column ``env``).
 
-    ``envelope`` holds one row per distinct envelope.  The weekday range is
-    expanded to its (at most seven) days for an equi-join on ``day``; the
-    temperature range is a filter.  Null temperatures never qualify.
+    ``envelope`` holds one row per distinct envelope.  It is expanded to its
+    weekdays and temperature bins for an equi-join on both, so no history row
+    outside it is copied.  Null temperatures never qualify, nor do bins beyond
+    ``BIN_LIMIT``, which no air temperature reaches.
     """
     env = F.struct(*[F.col(c) for c in ENVELOPE_FIELDS])
-    days = envelope.select(env.alias("env"), F.explode(F.sequence(F.col("d_min"), F.col("d_max"))).alias("day"))
-    joined = history.join(days, "day")
-    return joined.where(F.col("trnd").between(F.col("env.t_min"), F.col("env.t_max")))
+
+    def tens(bound: str) -> Column:
+        return F.least(F.greatest(F.round(F.col(bound) / 10), F.lit(-BIN_LIMIT / 10)), F.lit(BIN_LIMIT / 10)).cast("int")
+
+    bins = F.when(F.col("t_min").isNotNull(), F.transform(F.sequence(tens("t_min"), tens("t_max")), lambda b: b * F.lit(10.0)))
+    conditions = envelope.select(env.alias("env"), F.explode(F.sequence("d_min", "d_max")).alias("day"), bins.alias("_bins")).select(
+        "env", "day", F.explode("_bins").alias("trnd"))
+    return history.join(conditions, ["day", "trnd"])
 
 
 def area_number(comm_pick: Column) -> Column:

@@ -4,8 +4,8 @@ The hourly metrics are built in two steps.  Cleaned trips are first reduced to
 one row per (hour, area, cab) holding sums and counts; that reduction runs
 map-side before any shuffle, so a cab id or an hour that holds a large share of
 all trips collapses to a handful of rows per task.  The city and area grains are
-then finished from those partial rows, which are hash-partitioned on the hour
-once and shared by both grains.
+then finished from those partial rows.  The history deals its trips by hour and
+cab instead, so that no task holds a whole busy hour.
 """
 
 from __future__ import annotations
@@ -70,13 +70,15 @@ def cab_hour_partials(clean: DataFrame) -> DataFrame:
 
 
 def cab_known_hour_partials(clean: DataFrame) -> DataFrame:
-    """``cab_hour_partials`` of the trips whose start hour is known, with one exchange in all.
+    """One row per (startrnd, comm_pick, taxi) of the trips whose start hour is known, dealt by hour and cab.
 
-    Cabs rarely make two trips in an hour and area, so grouping before the
-    exchange saves little.  Trips without an hour would all meet in one
-    partition; the history has no use for them.
+    This is the one exchange of whole trips: cabs rarely make two trips in an
+    hour and area, so grouping before it saves little.  A busy hour is spread
+    over its cabs.  As all of a cab's hour is in one place, both grains finish
+    with partial sums and counts that add up.  The history has no use for trips
+    without an hour.
     """
-    return _per_cab(clean.where(F.col("startrnd").isNotNull()).repartition("startrnd"))
+    return _per_cab(clean.where(F.col("startrnd").isNotNull()).repartition("startrnd", "taxi"))
 
 
 def _finish(grouped_sums: DataFrame, keys: list[str]) -> DataFrame:

@@ -70,23 +70,28 @@ def metric_ranges(area_forecast: DataFrame) -> DataFrame:
     be inverted.  Quantiles are exact with linear interpolation at position
     ``p * (n - 1)`` of the sorted non-null values, interpolated as
     ``a + (b - a) * t`` below the midpoint and ``b - (b - a) * (1 - t)`` from it.
+    Equal values are counted before they are shuffled, and only distinct ones
+    are put in order.
     """
     values = _long_metrics(area_forecast).where(F.col("value").isNotNull() & ~F.isnan("value"))
-    w = Window.partitionBy("metric").orderBy("value")
-    ranked = values.withColumn("_i", F.row_number().over(w) - 1).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy("metric"))
-    )
+    counted = values.groupBy("metric", "value").agg(F.count(F.lit(1)).alias("_count"))
+    w = Window.partitionBy("metric")
+    ranked = counted.withColumn("_upto", F.sum("_count").over(w.orderBy("value"))).withColumn("_n", F.sum("_count").over(w))
     lo_p = F.when(F.col("metric") == "rides", F.lit(None).cast("double")).otherwise(F.lit(RANGE_QUANTILES[0]))
     hi_p = F.when(F.col("metric") == "rides", F.lit(RIDES_UPPER_QUANTILE)).otherwise(F.lit(RANGE_QUANTILES[1]))
     ranked = ranked.withColumn("_plo", lo_p).withColumn("_phi", hi_p)
 
+    def holds(rank: Column) -> Column:
+        """Whether a value stands at ``rank`` among all values in order."""
+        return (F.col("_upto") - F.col("_count") <= rank) & (rank < F.col("_upto"))
+
     def quantile(p: Column) -> Column:
         pos = p * (F.col("_n") - 1)
         below, above = F.floor(pos), F.ceil(pos)
         t = pos - below
-        a = F.max(F.when(F.col("_i") == below, F.col("value")))
-        b = F.max(F.when(F.col("_i") == above, F.col("value")))
-        t_ = F.max(F.when(F.col("_i") == below, t))
+        a = F.max(F.when(holds(below), F.col("value")))
+        b = F.max(F.when(holds(above), F.col("value")))
+        t_ = F.max(F.when(holds(below), t))
         return F.when(t_ >= 0.5, b - (b - a) * (1 - t_)).otherwise(a + (b - a) * t_)
 
     q = ranked.groupBy("metric").agg(quantile(F.col("_plo")).alias("q_lo"), quantile(F.col("_phi")).alias("q_hi"))

@@ -87,7 +87,7 @@ def latest_inputs(
 ) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
     """(latest document's hours, city history, area history); a grain not asked for is None."""
     if "area" in grains:
-        city_h, area_h = HP.stored_history(spark, data_dir)
+        city_h, area_h = HP.stored_history(spark, data_dir, grains)
     else:
         city_h, area_h = HP.history_tables(
             HP.trip_objects(HP.load_trips(spark, data_dir)), HP.load_weather(spark, data_dir))
@@ -165,7 +165,7 @@ def history_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas the latest area forecast covers: every integer between the lowest and highest candidate area."""
-    hours, _, area_h = latest_inputs(spark, data_dir)
+    hours, _, area_h = latest_inputs(spark, data_dir, ("area",))
     env = FC.envelopes(hours).drop("doc_id")
     cand = FC.within_envelope(area_h, env)
     dom = FC.area_domains(cand)
@@ -173,7 +173,7 @@ def area_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_hours_unfiltered(spark: SparkSession, data_dir: str, grains: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
-    city_h, area_h = HP.stored_history(spark, data_dir)
+    city_h, area_h = HP.stored_history(spark, data_dir, grains)
     hours = FC.forecast_hours(valid_docs(spark, data_dir))
     return FC.predictions(hours, city_h, area_h, use_envelope=False, grains=grains)
 
@@ -262,25 +262,23 @@ def backtest(city_predictions: DataFrame, observed_hourly: DataFrame) -> DataFra
 def history_without(joined: DataFrame, hours: DataFrame) -> DataFrame:
     """Per document: the city history inside its envelope, as if the hours it forecasts had never been observed.
 
-    ``joined`` holds hourly city metrics with their condition.  A mean is a
-    sum and a count, so the horizon's part is taken off instead of building a
-    history for every document.  Conditions without other hours drop out.
+    ``joined`` holds hourly city metrics with their condition.  Conditions that
+    the horizon doesn't touch keep their mean over all hours, which documents
+    share.  The others are averaged anew over the hours that remain; without
+    any they drop out.
     """
-    sums = [F.sum(m).alias(f"s_{m}") for m in JOINED_METRICS] + [F.count(m).alias(f"n_{m}") for m in JOINED_METRICS]
-    sums.append(F.count(F.lit(1)).alias("avged_over"))
-    known = joined.where("prnd is not null")
-    whole = known.groupBy(*CONDITION_KEYS).agg(*sums)
+    means = [F.avg(m).alias(m) for m in JOINED_METRICS]
+    known = joined.where("prnd is not null and trnd is not null")
     horizon = hours.select("doc_id", hour_floor(F.col("time")).alias("startrnd")).distinct()
-    own = known.join(horizon, "startrnd").groupBy("doc_id", *CONDITION_KEYS).agg(*sums)
-    names = [c for c in whole.columns if c not in CONDITION_KEYS]
-    own = own.select("doc_id", *CONDITION_KEYS, *[F.col(c).alias(f"own_{c}") for c in names])
+    touched = known.join(horizon, "startrnd").select("doc_id", *CONDITION_KEYS).distinct()
     envelopes = FC.envelopes(hours)
+    inside = F.col("trnd").between(F.col("t_min"), F.col("t_max")) & F.col("day").between(F.col("d_min"), F.col("d_max"))
+    remaining = touched.join(envelopes, "doc_id").where(inside).select("doc_id", *CONDITION_KEYS).join(known, CONDITION_KEYS).join(
+        horizon, ["doc_id", "startrnd"], "left_anti").groupBy("doc_id", *CONDITION_KEYS).agg(*means)
     env = F.struct(*[F.col(c) for c in FC.ENVELOPE_FIELDS]).alias("env")
-    candidates = FC.within_envelope(whole, envelopes.drop("doc_id").distinct()).join(envelopes.select("doc_id", env), "env")
-    left = candidates.join(own, ["doc_id", *CONDITION_KEYS], "left").select("doc_id", *CONDITION_KEYS, *[
-        (F.col(c) - F.coalesce(f"own_{c}", F.lit(0))).alias(c) for c in names])
-    means = [F.when(F.col(f"n_{m}") > 0, F.col(f"s_{m}") / F.col(f"n_{m}")).alias(m) for m in JOINED_METRICS]
-    return left.where("avged_over > 0").select("doc_id", *CONDITION_KEYS, *means)
+    whole = FC.within_envelope(known.groupBy(*CONDITION_KEYS).agg(*means), envelopes.drop("doc_id").distinct())
+    untouched = whole.join(envelopes.select("doc_id", env), "env").join(touched, ["doc_id", *CONDITION_KEYS], "left_anti")
+    return untouched.select(remaining.columns).unionByName(remaining)
 
 
 def holdout_errors(hours: DataFrame, hourly: DataFrame, weather: DataFrame) -> DataFrame:

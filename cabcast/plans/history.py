@@ -70,15 +70,22 @@ def history_union(city: DataFrame, area: DataFrame) -> DataFrame:
     return c.unionByName(a).select(*HISTORY_COLUMNS)
 
 
-def stored_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(city history, area history) built once into a fresh store and read from it.
+def stored_history(
+    spark: SparkSession, data_dir: str, grains: tuple[str, ...] = ("city", "area"),
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """(city history, area history) built once into a fresh store and read from it; a grain not asked for is None.
 
     Matching within areas uses the history several times; stored, it costs one
     read of the trips however often it is used.
     """
     store = TableStore(spark, default_store_root(spark, "history"))
-    write_history(store, trip_objects(load_trips(spark, data_dir)), load_weather(spark, data_dir))
-    return read_history(store)
+    trips, weather = trip_objects(load_trips(spark, data_dir)), load_weather(spark, data_dir)
+    if len(grains) > 1:
+        write_history(store, trips, weather)
+        return read_history(store)
+    city, area = history_tables(trips, weather)
+    store.replace({CITY_TABLE: city} if "city" in grains else {AREA_TABLE: area})
+    return (store.read(CITY_TABLE), None) if "city" in grains else (None, store.read(AREA_TABLE))
 
 
 def write_history(store: TableStore, trips: DataFrame, weather: DataFrame) -> str:

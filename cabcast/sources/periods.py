@@ -25,13 +25,16 @@ PERIOD_DIR = "_period"
 NO_ROWS = "none"
 COMMIT_SCHEMA = T.StructType([
     T.StructField("period_hash", T.StringType(), False),
-    T.StructField("period", T.StringType(), True),
     T.StructField("run_id", T.StringType(), False),
     T.StructField("committed_ns", T.LongType(), False),
     T.StructField("tag", T.StringType(), True),
 ])
 
 
+def _key(period: str) -> str:
+    return sha1(period.encode()).hexdigest()
+
+
 class PeriodStore:
     """Raw rows under ``root``, replaceable one period at a time."""
 
@@ -58,16 +61,14 @@ class PeriodStore:
         run_id = new_run_id()
         run_path = f"{self.root}/run={run_id}"
         rows.withColumn(PERIOD_DIR, self._hash()).write.mode("overwrite").partitionBy(PERIOD_DIR).parquet(run_path)
-        # One row per period written (a handful of object keys), read back from
-        # the written folders' period column rather than by recomputing the input.
-        stored = rows.schema.add(PERIOD_DIR, "string")
-        written = self.spark.read.schema(stored).parquet(run_path).select(PERIOD_DIR, self.period_col)
-        found = {p[PERIOD_DIR]: p[self.period_col] for p in written.distinct().collect()}
-        emptied = {sha1(p.encode()).hexdigest(): p for p in periods or []}
+        # The names of the written folders tell the periods; no row is read again.
+        files = self.spark.read.schema(rows.schema).parquet(run_path).inputFiles()
+        found = {part.split("=")[1] for file in files for part in file.split("/") if part.startswith(f"{PERIOD_DIR}=")}
+        emptied = {_key(p) for p in periods or []}
         log = self._log()
         last = (log.agg(F.max("committed_ns")).first()[0] or 0) if log is not None else 0
         now = max(time.time_ns(), last + 1)  # the newest commit wins even if the clock has stepped back
-        commits = [(key, period, run_id if key in found else NO_ROWS, now, tag) for key, period in (emptied | found).items()]
+        commits = [(key, run_id if key in found else NO_ROWS, now, tag) for key in sorted(emptied | found)]
         if commits:
             literal_rows(self.spark, commits, COMMIT_SCHEMA).write.mode("append").parquet(f"{self.root}/{COMMITS}")
         return run_id
@@ -91,7 +92,7 @@ class PeriodStore:
         if log is None:
             return self.spark.createDataFrame([], schema)
         if periods is not None:
-            log = log.where(F.col("period").isin(list(periods)))
+            log = log.where(F.col("period_hash").isin([_key(p) for p in periods]))
         latest = log.groupBy("period_hash").agg(
             F.max(F.struct("committed_ns", "run_id")).alias("c")
         ).select("period_hash", F.col("c.run_id").alias("run_id"))

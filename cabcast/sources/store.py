@@ -5,8 +5,9 @@ Each write of one or more tables goes to a fresh run folder
 row naming its tables is appended to ``<root>/_commits``.  Readers take, per
 table, the latest committed run.  So a reader sees either the earlier version
 of a group of tables or the new one, never a mix, and a failure before the
-commit leaves the earlier version in place.  Nothing is deleted: replacing a
-table publishes a new version.
+commit leaves the earlier version in place.  Replacing a table publishes a new
+version.  By default all versions stay; a store with ``keep`` removes those that
+it has written itself once enough newer ones are committed.
 
 A replaced table keeps its definition: once a table has been committed, later
 writes are cast to its stored column names, order and types.
@@ -59,13 +60,41 @@ def new_run_id(seq: int | None = None) -> str:
 class TableStore:
     """Versioned Parquet tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
+        """``keep``: how many of the versions that this object writes stay, for each table.
+
+        At least two, so that whoever reads a version can finish while the next
+        one is published.  Versions of other writers and earlier runs are never
+        removed.
+        """
+        if keep is not None and keep < 2:
+            raise ValueError("keep at least two versions, or readers lose the one they read")
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keep = keep
+        self._made: dict[str, list[str]] = {}
 
     def _run_path(self, table: str, run_id: str) -> str:
         return f"{self.root}/{table}/run={run_id}"
 
+    def _folder(self, path: str):
+        """The file system of a path, and the path as it knows it."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return folder.getFileSystem(self.spark._jsc.hadoopConfiguration()), folder
+
+    def _is_new(self, path: str) -> bool:
+        files, folder = self._folder(path)
+        return not files.exists(folder)
+
+    def _retire(self, made: Mapping[str, str]) -> None:
+        """Remember the folders just committed, and remove this object's oldest beyond ``keep``."""
+        for table, path in made.items():
+            versions = self._made.setdefault(table, [])
+            versions.append(path)
+            while len(versions) > self.keep:
+                files, folder = self._folder(versions.pop(0))
+                files.delete(folder, True)
+
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/{COMMITS}")
@@ -152,8 +181,11 @@ class TableStore:
     def replace(self, tables: Mapping[str, DataFrame], run_id: str | None = None, note: dict | None = None) -> str:
         """Replace all rows of every table in ``tables`` together; returns the run id."""
         run_id = run_id or new_run_id()
+        paths = {t: self._run_path(t, run_id) for t in tables} if self.keep else {}
+        made = {t: path for t, path in paths.items() if self._is_new(path)}
         self.write_run(tables, run_id)
         self.commit(list(tables), run_id, note)
+        self._retire(made)
         return run_id
 
 

@@ -1,9 +1,13 @@
 """Hourly metrics and history kept current while trip rows arrive as a stream.
 
 Each micro-batch of raw trips is cleaned and reduced to per (hour, area, cab)
-sums and ride counts, and these are appended to a stored table.  Sums add up,
-so readers merge them, and late trips count in the hours they belong to.  A
-batch writes in proportion to its own rows, never to what is stored.
+sums and ride counts, and these are appended to a stored table, split by day.
+Sums add up, so late trips count in the hours they belong to.
+
+A batch then renews the metrics of the hours that it holds trips of, and of no
+others: it reads the stored sums of their days only, merges those of the hours
+themselves and appends the new metrics.  Readers take the newest metrics of
+each hour.  So a batch costs what its hours cost, however many trips are stored.
 
 Exactly once: a batch owns one folder, named by its stream and its number, and
 a replay writes that folder again.  A stream started with a new checkpoint has
@@ -12,6 +16,8 @@ a new name, so its batches never take the place of earlier ones.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,8 +39,21 @@ PARTIAL_SCHEMA = T.StructType([
     T.StructField("sum_permin", T.DoubleType(), True),
     T.StructField("rides", T.LongType(), True),
 ])
+SUMS_SCHEMA = T.StructType([*PARTIAL_SCHEMA, T.StructField("day", T.StringType(), True)])
 HOURLY_COLUMNS = ["grain", "startrnd", "comm_pick", *TR.HOURLY_COLUMNS]
 SUMS = ["sum_total", "sum_permile", "sum_permin", "rides"]
+#: Day of the sums of trips without a readable start time.
+NO_DAY = "none"
+HOURLY_SCHEMA = T.StructType([
+    T.StructField("grain", T.StringType(), True),
+    T.StructField("startrnd", T.TimestampNTZType(), True),
+    T.StructField("comm_pick", T.StringType(), True),
+    T.StructField("taxis", T.LongType(), True),
+    *[T.StructField(c, T.DoubleType(), True) for c in ("sum_fares", "avg_permile", "avg_permin")],
+    T.StructField("rides", T.LongType(), True),
+    *[T.StructField(c, T.DoubleType(), True) for c in ("d_hr_cab", "avg_perride")],
+    T.StructField("renewed_ns", T.LongType(), True),
+])
 
 
 def batch_partials(trips: DataFrame) -> DataFrame:
@@ -58,21 +77,36 @@ def hourly_rows(partials: DataFrame) -> DataFrame:
 
 
 class TripTables:
-    """The sums of all batches, under ``root``."""
+    """The sums of all batches and the hourly metrics made from them, under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = f"{root.rstrip('/')}/partials"
+        self.sums, self.hours = (f"{root.rstrip('/')}/{name}" for name in ("partials", "hours"))
 
     def apply(self, trips: DataFrame, batch_id: int, stream: str = "loaded") -> None:
-        """Add one batch of raw trips; the same batch of the same stream is added once."""
-        batch_partials(trips).write.mode("overwrite").parquet(f"{self.root}/batch={stream}-{batch_id}")
+        """Add one batch of raw trips and renew the hours it touches; the same batch of the same stream is added once."""
+        own = f"batch={stream}-{batch_id}"
+        day = F.coalesce(F.date_format("startrnd", "yyyy-MM-dd"), F.lit(NO_DAY))
+        batch_partials(trips).withColumn("day", day).hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(
+            f"{self.sums}/{own}")
+        touched = self.spark.read.schema(SUMS_SCHEMA).parquet(f"{self.sums}/{own}").select("day", "startrnd").distinct()
+        renewed = hourly_rows(self.sums_of(touched)).withColumn("renewed_ns", F.lit(time.time_ns()))
+        renewed.write.mode("overwrite").parquet(f"{self.hours}/{own}")
+
+    def sums_of(self, touched: DataFrame) -> DataFrame:
+        """Merged sums of the hours in ``touched`` (day, startrnd), read from the folders of their days alone."""
+        days = [r["day"] for r in touched.select("day").distinct().collect()]  # one value for each day of the batch
+        stored = self.spark.read.schema(SUMS_SCHEMA).parquet(self.sums).where(F.col("day").isin(days))
+        hours = touched.select(F.col("startrnd").alias("_hour"))
+        own = stored.join(hours, F.col("startrnd").eqNullSafe(F.col("_hour")), "left_semi")
+        return own.groupBy("startrnd", "comm_pick", "taxi").agg(*[F.sum(c).alias(c) for c in SUMS])
 
     def hourly_metrics(self) -> DataFrame:
-        """All hourly metrics of both grains, from the merged sums."""
-        stored = self.spark.read.schema(PARTIAL_SCHEMA).parquet(self.root)
-        merged = stored.repartition("startrnd").groupBy("startrnd", "comm_pick", "taxi").agg(*[F.sum(c).alias(c) for c in SUMS])
-        return hourly_rows(merged).select(*HOURLY_COLUMNS)
+        """All hourly metrics of both grains: the newest of every hour."""
+        rows = self.spark.read.schema(HOURLY_SCHEMA).parquet(self.hours)
+        newest = rows.groupBy(F.col("startrnd").alias("_hour")).agg(F.max("renewed_ns").alias("_newest"))
+        current = F.col("startrnd").eqNullSafe(F.col("_hour")) & (F.col("renewed_ns") == F.col("_newest"))
+        return rows.join(newest, current, "left_semi").select(*HOURLY_COLUMNS)
 
     def history(self, weather: DataFrame) -> tuple[DataFrame, DataFrame]:
         """(city history, area history) from the stored hourly metrics."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from cabcast.operators import trips as TR
 from cabcast.plans.history import history_tables, history_union
@@ -96,3 +97,18 @@ def test_history_counts_every_joined_hour(spark):
     joined = H.hourly_weather_join(TR.hourly_city_metrics(hourly_partials(trips)), W.binned_weather(weather))
     city, _ = history_tables(trips, weather)
     assert city.agg({"avged_over": "sum"}).first()[0] == joined.count()
+
+
+def test_a_busy_hour_is_spread_over_its_cabs(spark):
+    clean = spark.range(4000).selectExpr(
+        "timestamp_ntz'2019-03-04 10:00:00' startrnd", "cast(id % 7 as string) comm_pick", "cast(id % 500 as string) taxi",
+        "10.0D total", "4.0D permile", "1.0D permin")
+    partials = TR.cab_known_hour_partials(clean)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        held = [r["count"] for r in partials.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(held) > 1 and max(held) < sum(held) / 2
+    city = TR.hourly_city_metrics(partials).first()
+    assert (city["taxis"], city["rides"], city["sum_fares"]) == (500, 4000, 40000.0)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,3 +63,18 @@ def test_period_refresh_replaces_only_its_period(spark, scratch):
     periods.replace(spark.createDataFrame([("b", 20, "taxi/trips_2020.csv"), ("d", 4, "taxi/trips_2020.csv")], schema), "taxi/trips_2020.csv")
     got = _rows(periods.read(spark.createDataFrame([], schema).schema))
     assert got == [("a", 1, "taxi/trips_2019.csv"), ("b", 20, "taxi/trips_2020.csv"), ("d", 4, "taxi/trips_2020.csv")]
+
+
+def test_old_versions_go_and_readers_can_finish(spark, scratch):
+    TableStore(spark, scratch).replace({"a": spark.range(1)}, run_id="someone-else")
+    store = TableStore(spark, scratch, keep=2)
+    opened = None
+    for n in range(2, 6):
+        store.replace({"a": spark.range(n)})
+        if opened is not None:  # a reader that opened the version before this one
+            assert opened.count() == n - 1
+        opened = store.read("a")
+    kept = sorted(spark.read.parquet(f"{scratch}/a/{run}").count() for run in os.listdir(f"{scratch}/a"))
+    assert kept == [1, 4, 5]  # the other writer's version and the last two
+    with pytest.raises(ValueError):
+        TableStore(spark, scratch, keep=1)

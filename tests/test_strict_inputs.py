@@ -131,3 +131,15 @@ def test_held_out_error_ignores_the_forecast_hours(spark):
     hours = spark.sql("select 1L doc_id, 0 pos, timestamp_ntz'2020-01-13 10:00:00' time, 50D trnd, 0D prnd, 1 day, 10 hour")
     row = FP.holdout_errors(FC.with_match_key(hours), hourly, weather).first()
     assert row.asDict() == {"doc_id": 1, "hours": 1, "rides_mae": 20, "rides_bias": -20, "d_hr_cab_mae": 3, "d_hr_cab_bias": -3}
+
+
+@pytest.mark.parametrize("income", [10.0, 1e17, float("nan")])
+def test_held_out_history_ignores_what_the_horizon_earned(spark, income):
+    # Three Mondays with the same condition; the document forecasts the last of them.
+    joined = spark.sql("""
+        select timestampadd(DAY, 7 * n, timestamp_ntz'2020-01-06 08:00:00') startrnd, 50.0D trnd, 0.0D prnd, 1 day, 8 hour,
+               10L taxis, if(n = 2, {0}, n + 12.1D) d_hr_cab, 1.0D avg_permile, 1.0D avg_permin, 5L rides, 2.0D avg_perride
+        from range(3) t(n)""".format(f"double('{income}')"))
+    hours = spark.sql("select 1L doc_id, timestamp_ntz'2020-01-20 08:10:00' time, 50.0D trnd, 1 day")
+    row = FP.history_without(joined, hours).first()
+    assert row["d_hr_cab"] == (12.1 + 13.1) / 2

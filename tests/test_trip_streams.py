@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from cabcast.plans import history as HP
@@ -9,6 +11,7 @@ from cabcast.sources.store import TableStore
 from cabcast.streaming import forecast_refresh as FR
 from cabcast.streaming import trips as ST
 from tests.conftest import data_dir
+from tests.oracle import rows_of_spark
 
 
 def _rides(tables):
@@ -42,3 +45,24 @@ def test_a_replayed_document_batch_leaves_the_same_quarantine(spark, scratch):
     for _ in range(2):
         FR.publish_batch(docs, 3, out, out, "one")
     assert spark.read.parquet(f"{scratch}/{FR.QUARANTINE}").count() == 1
+
+
+def test_a_batch_renews_only_the_hours_it_touches(spark, scratch):
+    trips = HP.trip_objects(HP.load_trips(spark, data_dir("sf0.001")))
+    weather = HP.load_weather(spark, data_dir("sf0.001"))
+    tables = ST.TripTables(spark, scratch)
+    late = (F.substring("start_str", 1, 10) == "07/04/2019") & (F.xxhash64("id") % 2 == 0)
+    tables.apply(trips.where(~F.coalesce(late, F.lit(False))), 0, "first")
+    # The sums of another day become unreadable, so a batch that read them would fail.
+    other = f"{scratch}/partials/batch=first-0/day=2019-07-05"
+    kept = {name: open(f"{other}/{name}", "rb").read() for name in os.listdir(other) if name.endswith(".parquet")}
+    assert kept and trips.where(late).count()
+    for name in kept:
+        with open(f"{other}/{name}", "wb") as file:
+            file.write(b"not a table")
+        os.remove(f"{other}/.{name}.crc")
+    tables.apply(trips.where(late), 0, "second")
+    renewed = spark.read.schema(ST.HOURLY_SCHEMA).parquet(f"{scratch}/hours/batch=second-0").select(F.to_date("startrnd")).distinct()
+    assert [str(r[0]) for r in renewed.collect()] == ["2019-07-04"]
+    for got, want in zip(tables.history(weather), HP.history_tables(trips, weather)):
+        assert rows_of_spark(got) == rows_of_spark(want)
