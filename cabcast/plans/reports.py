@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabcast.functions.trips import trip_hour
+from cabcast.functions.calendar import hour_floor
+from cabcast.functions.forecast import local_time
+from cabcast.functions.trips import trip_hour, trip_income
 from cabcast.functions.weather import HEAVY_RAIN, LIGHT_RAIN, NO_RAIN
 from cabcast.operators import forecast as FC
 from cabcast.operators import trips as TR
 from cabcast.operators.history import CONDITION_KEYS, hourly_weather_join
-from cabcast.operators.weather import binned_weather
+from cabcast.operators.weather import binned_weather, weather_select
 from cabcast.plans import forecast as FP
 from cabcast.plans import history as HP
 from cabcast.plans.views import load_boundaries
@@ -18,6 +20,8 @@ from cabcast.schemas import METRIC_NAMES, TRIP_RECORD
 
 # A cab without a trip for this many full hours has ended its shift.
 SHIFT_BREAK_HOURS = 8
+# The weather station keeps standard time all year.
+STATION_OFFSET_SECONDS = -6 * 3600
 
 
 def shifts(clean: DataFrame, break_hours: int = SHIFT_BREAK_HOURS) -> DataFrame:
@@ -154,3 +158,62 @@ def envelope_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_forecast_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest document's area predictions with community names."""
     return with_community(FP.area_forecast(spark, data_dir), load_boundaries(spark, data_dir))
+
+
+def trip_outcomes(trips: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per object and outcome: the trip lines that the history uses or leaves out, and why.
+
+    The outcome is the first that applies: ``not_read`` (no trip object),
+    ``total`` (billed total missing or an outlier), ``no_hour``,
+    ``no_weather`` (no report for the hour) or ``used``.  ``elsewhere`` counts
+    lines whose trip another line already brings into the history: trips
+    counted more than once among the used ones, and trips that aren't lost
+    among the others.
+    """
+    key = F.col("src_key")
+    read = key.startswith(HP.TRIP_PREFIX) & key.endswith(HP.TRIP_SUFFIX)
+    hours = binned_weather(weather).select(F.col("timernd").alias("_reported")).distinct()
+    lines = trips.select("id", "src_key", "trip_tot", read.alias("_read"), F.col("comm_pick").isNull().cast("int").alias("_no_area"),
+                         trip_hour(F.col("start_str")).alias("_hour"), trip_income(F.col("fare"), F.col("tip"), F.col("extra")).alias("_total"))
+    billed = F.coalesce(F.col("trip_tot") < TR.TOTAL_LIMIT, F.lit(False))
+    outcome = (
+        F.when(~F.col("_read"), "not_read").when(~billed, "total").when(F.col("_hour").isNull(), "no_hour")
+        .when(F.col("_reported").isNull(), "no_weather").otherwise("used"))
+    known = lines.join(hours, F.col("_hour") == F.col("_reported"), "left").withColumn("outcome", outcome)
+    # Equal lines are summed first, so a trip that is repeated very often is one row per object.
+    per_trip = known.groupBy("id", "src_key", "outcome").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("_total").alias("income"), F.sum("_no_area").alias("no_area"))
+    used = F.sum(F.when(F.col("outcome") == "used", F.col("lines")).otherwise(0)).over(Window.partitionBy("id"))
+    others = per_trip.withColumn("_others", used - (F.col("outcome") == "used").cast("int"))
+    return others.groupBy("src_key", "outcome").agg(
+        F.sum("lines").alias("lines"), F.sum("income").alias("income"), F.sum("no_area").alias("no_area"),
+        F.sum(F.when(F.col("_others") > 0, F.col("lines")).otherwise(0)).alias("elsewhere"))
+
+
+def history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every stored trip line on its way to the history."""
+    return trip_outcomes(HP.load_trips(spark, data_dir), HP.load_weather(spark, data_dir))
+
+
+def forecast_weather_errors(docs: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per hours ahead (``pos``): how forecast temperature and rain compare with the station's reports.
+
+    Copies of a document count once.  A reading is compared with every report
+    of its hour in the station's standard time.  Temperatures are averaged over
+    pairs in which both are known; rain is only told from no rain.
+    """
+    readings = FC.readings(FC.valid_documents(docs.dropDuplicates(["body"]))).select(
+        "pos", hour_floor(local_time(F.col("dt"), F.lit(STATION_OFFSET_SECONDS))).alias("at"), "temp", (F.col("precip") > 0).alias("rain"))
+    reports = weather_select(weather).select(hour_floor(F.col("date")).alias("at"), "tdry", (F.col("precip") > 0).alias("rained"))
+    both = F.col("temp").isNotNull() & F.col("tdry").isNotNull()
+    rain, rained = F.col("rain"), F.col("rained")
+    return readings.join(reports, "at").groupBy("pos").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.avg(F.when(both, F.col("temp"))).alias("temp_forecast"), F.avg(F.when(both, F.col("tdry"))).alias("temp_observed"),
+        F.avg(F.abs(F.col("temp") - F.col("tdry"))).alias("temp_error"),
+        F.count_if(rain & rained).alias("wet_both"), F.count_if(~rain & rained).alias("wet_missed"), F.count_if(rain & ~rained).alias("wet_false"))
+
+
+def weather_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the weather forecasts were from the weather observed, by hours ahead."""
+    return forecast_weather_errors(FP.load_documents(spark, data_dir), HP.load_weather(spark, data_dir))

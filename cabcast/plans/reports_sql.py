@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the reports."""
 
-from cabcast.plans.forecast_sql import AREA_FORECAST_SQL, FORECAST_ENVELOPE_SQL
-from cabcast.plans.history_sql import AREA_HISTORY_SQL, BINNED_WEATHER_SQL, START_HOUR, TRIP_OBJECTS, clean_sql, hourly_sql
+from cabcast.plans.forecast_sql import AREA_FORECAST_SQL, FORECAST_ENVELOPE_SQL, FORECAST_FLATTEN_SQL
+from cabcast.plans.history_sql import AREA_HISTORY_SQL, BINNED_WEATHER_SQL, START_HOUR, TRIP_OBJECTS, WEATHER_SELECT_SQL, clean_sql, hourly_sql
 from cabcast.schemas import TRIP_RECORD
 
 CAB_SHIFTS_SQL = f"""
@@ -75,3 +75,31 @@ FROM ({AREA_FORECAST_SQL}) a
 LEFT JOIN (SELECT TRY_CAST(area_numbe AS INTEGER) AS area, min(community) AS community FROM area_bounds GROUP BY 1) b
 ON b.area = a.comm_pick
 """
+
+HISTORY_AUDIT_SQL = f"""
+WITH t AS (
+  SELECT id, src_key, comm_pick, coalesce(fare, 0e0) + coalesce(tip, 0e0) + coalesce(extra, 0e0) AS total,
+         CASE WHEN NOT (starts_with(src_key, 'taxi') AND ends_with(src_key, '.csv')) THEN 'not_read'
+              WHEN NOT coalesce(trip_tot < 500e0, false) THEN 'total'
+              WHEN {START_HOUR} IS NULL THEN 'no_hour'
+              WHEN timernd IS NULL THEN 'no_weather'
+              ELSE 'used' END AS outcome
+  FROM trips LEFT JOIN (SELECT DISTINCT timernd FROM ({BINNED_WEATHER_SQL}) w) h ON timernd = {START_HOUR}
+), u AS (SELECT id, count(*) AS used FROM t WHERE outcome = 'used' GROUP BY id)
+SELECT src_key, outcome, count(*) AS lines, sum(total) AS income,
+       CAST(count(*) FILTER (comm_pick IS NULL) AS BIGINT) AS no_area,
+       CAST(count(*) FILTER (coalesce(used, 0) > CASE WHEN outcome = 'used' THEN 1 ELSE 0 END) AS BIGINT) AS elsewhere
+FROM t LEFT JOIN u USING (id) GROUP BY src_key, outcome
+"""
+
+WEATHER_FORECAST_ERROR_SQL = f"""
+WITH f AS (
+  SELECT pos, temp, precip > 0 AS rain, date_trunc('hour', TIMESTAMP '1970-01-01' + to_seconds(dt - 21600)) AS clock_hour
+  FROM ({FORECAST_FLATTEN_SQL}) d WHERE doc_id IN (SELECT min(doc_id) FROM forecast_docs GROUP BY body)
+), o AS (SELECT date_trunc('hour', date) AS clock_hour, tdry, precip > 0 AS rained FROM ({WEATHER_SELECT_SQL}) w)
+SELECT pos, count(*) AS pairs, avg(temp) FILTER (tdry IS NOT NULL) AS temp_forecast,
+       avg(tdry) FILTER (temp IS NOT NULL) AS temp_observed, avg(abs(temp - tdry)) AS temp_error,
+       count(*) FILTER (rain AND rained) AS wet_both, count(*) FILTER (NOT rain AND rained) AS wet_missed,
+       count(*) FILTER (rain AND NOT rained) AS wet_false
+FROM f JOIN o USING (clock_hour) GROUP BY pos
+"""

@@ -71,6 +71,8 @@ CASES = [
     (fp.forecast_backtest, fs.FORECAST_BACKTEST_SQL),
     (hp.history_coverage, hs.HISTORY_COVERAGE_SQL),
     (rp.cab_shifts, rs.CAB_SHIFTS_SQL),
+    (rp.history_audit, rs.HISTORY_AUDIT_SQL),
+    (rp.weather_forecast_error, rs.WEATHER_FORECAST_ERROR_SQL),
     (rp.trip_completeness, rs.TRIP_COMPLETENESS_SQL),
     (rp.weather_effect, rs.WEATHER_EFFECT_SQL),
     (rp.area_forecast_by_name, rs.AREA_FORECAST_BY_NAME_SQL),
