@@ -1,11 +1,11 @@
 """Hourly metrics and history kept current while trip rows arrive as a stream.
 
 Each micro-batch of raw trips is cleaned and reduced to per (hour, area, cab)
-sums and ride counts, and these are appended to a stored table, split by day.
+sums and ride counts, and these are appended to a stored table, split by month.
 Sums add up, so late trips count in the hours they belong to.
 
 A batch then renews the metrics of the hours that it holds trips of, and of no
-others: it reads the stored sums of their days only, merges those of the hours
+others: it reads the stored sums of their months only, merges those of the hours
 themselves and appends the new metrics.  Readers take the newest metrics of
 each hour.  So a batch costs what its hours cost, however many trips are stored.
 
@@ -39,11 +39,11 @@ PARTIAL_SCHEMA = T.StructType([
     T.StructField("sum_permin", T.DoubleType(), True),
     T.StructField("rides", T.LongType(), True),
 ])
-SUMS_SCHEMA = T.StructType([*PARTIAL_SCHEMA, T.StructField("day", T.StringType(), True)])
+SUMS_SCHEMA = T.StructType([*PARTIAL_SCHEMA, T.StructField("month", T.StringType(), True)])
 HOURLY_COLUMNS = ["grain", "startrnd", "comm_pick", *TR.HOURLY_COLUMNS]
 SUMS = ["sum_total", "sum_permile", "sum_permin", "rides"]
-#: Day of the sums of trips without a readable start time.
-NO_DAY = "none"
+#: Month of the sums of trips without a readable start time.
+NO_MONTH = "none"
 HOURLY_SCHEMA = T.StructType([
     T.StructField("grain", T.StringType(), True),
     T.StructField("startrnd", T.TimestampNTZType(), True),
@@ -86,17 +86,17 @@ class TripTables:
     def apply(self, trips: DataFrame, batch_id: int, stream: str = "loaded") -> None:
         """Add one batch of raw trips and renew the hours it touches; the same batch of the same stream is added once."""
         own = f"batch={stream}-{batch_id}"
-        day = F.coalesce(F.date_format("startrnd", "yyyy-MM-dd"), F.lit(NO_DAY))
-        batch_partials(trips).withColumn("day", day).hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(
+        month = F.coalesce(F.date_format("startrnd", "yyyy-MM"), F.lit(NO_MONTH))
+        batch_partials(trips).withColumn("month", month).hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(
             f"{self.sums}/{own}")
-        touched = self.spark.read.schema(SUMS_SCHEMA).parquet(f"{self.sums}/{own}").select("day", "startrnd").distinct()
+        touched = self.spark.read.schema(SUMS_SCHEMA).parquet(f"{self.sums}/{own}").select("month", "startrnd").distinct()
         renewed = hourly_rows(self.sums_of(touched)).withColumn("renewed_ns", F.lit(time.time_ns()))
         renewed.write.mode("overwrite").parquet(f"{self.hours}/{own}")
 
     def sums_of(self, touched: DataFrame) -> DataFrame:
-        """Merged sums of the hours in ``touched`` (day, startrnd), read from the folders of their days alone."""
-        days = [r["day"] for r in touched.select("day").distinct().collect()]  # one value for each day of the batch
-        stored = self.spark.read.schema(SUMS_SCHEMA).parquet(self.sums).where(F.col("day").isin(days))
+        """Merged sums of the hours in ``touched`` (month, startrnd), read from the folders of their months alone."""
+        months = [r["month"] for r in touched.select("month").distinct().collect()]  # one value for each month of the batch
+        stored = self.spark.read.schema(SUMS_SCHEMA).parquet(self.sums).where(F.col("month").isin(months))
         hours = touched.select(F.col("startrnd").alias("_hour"))
         own = stored.join(hours, F.col("startrnd").eqNullSafe(F.col("_hour")), "left_semi")
         return own.groupBy("startrnd", "comm_pick", "taxi").agg(*[F.sum(c).alias(c) for c in SUMS])

@@ -53,8 +53,8 @@ def test_a_batch_renews_only_the_hours_it_touches(spark, scratch):
     tables = ST.TripTables(spark, scratch)
     late = (F.substring("start_str", 1, 10) == "07/04/2019") & (F.xxhash64("id") % 2 == 0)
     tables.apply(trips.where(~F.coalesce(late, F.lit(False))), 0, "first")
-    # The sums of another day become unreadable, so a batch that read them would fail.
-    other = f"{scratch}/partials/batch=first-0/day=2019-07-05"
+    # The sums of another month become unreadable, so a batch that read them would fail.
+    other = f"{scratch}/partials/batch=first-0/month=2019-08"
     kept = {name: open(f"{other}/{name}", "rb").read() for name in os.listdir(other) if name.endswith(".parquet")}
     assert kept and trips.where(late).count()
     for name in kept:
