@@ -10,25 +10,20 @@ those that stay by their whole shingle sets, so every link is exact.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from hashlib import blake2b
 from math import comb
 
 import numpy as np
-import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcast.llm.groups import linked_sets
-from cabcast.llm.tables import written
+from cabcast.llm.groups import classes
 
 BANDS, BAND = 30, 4
 HASHES = BANDS * BAND
 #: Chance of dropping a pair at the threshold by its signatures.
 TOLERANCE = 1e-8
 REMEMBERED = 500_000
-SKETCH = "id long, doc_id string, hash long, size long, digest binary, signature binary"
 SHIFTS = (np.arange(HASHES, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))[:, None]
 SCATTER, SPREAD, WORD = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB), np.uint64(0xD6E8FEB86659FD93)
 
@@ -71,36 +66,18 @@ def signature(found: np.ndarray) -> np.ndarray:
     return least.astype("<u2")
 
 
-def _sketches(words: int):
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sets(words: int):
+    """A task's function from a text to its runs, or None if it has no words."""
+    def maker():
         hashes = _WordHashes()
-        for batch in batches:
-            for start in range(0, len(batch), 256):
-                some = batch[start:start + 256]
-                found = [shingles(t or "", words, hashes) for t in some["text"]]
-                yield pd.DataFrame({
-                    "id": some["id"].to_numpy(), "doc_id": some["doc_id"].to_numpy(), "hash": some["hash"].to_numpy(), "size": [len(f) for f in found],
-                    "digest": [blake2b(f.tobytes(), digest_size=16).digest() if len(f) else None for f in found],
-                    "signature": [signature(f).tobytes() if len(f) else None for f in found]})
 
-    return sketch
+        def set_of(text: str | None) -> np.ndarray | None:
+            found = shingles(text or "", words, hashes)
+            return found if len(found) else None
 
+        return set_of
 
-def _with_elements(texts: DataFrame, words: int):
-    """Add to each member of a cluster the hashes of its runs, read from its text again."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = _WordHashes()
-        for batch in batches:
-            yield batch.drop(columns="text").assign(elements=[shingles(t, words, hashes).tobytes() for t in batch["text"]])
-
-    def add(members: DataFrame) -> DataFrame:
-        found = texts.withColumnsRenamed({"doc_id": "_doc", "hash": "_hash"}).join(
-            members, F.col("_doc").eqNullSafe(F.col("doc_id")) & (F.col("_hash") == F.col("hash")))
-        columns = ["id", "component", "copies", "members", "total"]
-        return found.select(*columns, "text").mapInPandas(
-            run, ", ".join(f"{c} long" for c in columns) + ", elements binary").dropDuplicates(["id"])
-
-    return add
+    return maker
 
 
 def least_agreement(threshold: float) -> dict[int, int]:
@@ -122,16 +99,7 @@ def near_duplicates(docs: DataFrame, words: int = 4, threshold: float = 0.8) ->
     different documents.  A row without a doc_id takes part; only where no
     member has one, the component has no name, and such rows are all kept.
     """
-    text = F.col("text").cast("string")
-    texts = docs.select(F.col("doc_id").cast("long").cast("string").alias("doc_id"), F.xxhash64(text).alias("hash"), text.alias("text"))
-    sketches = written(texts.select(F.monotonically_increasing_id().alias("id"), "*").mapInPandas(_sketches(words), SKETCH), "sketches")
-    copies = sketches.where("digest is not null").groupBy("digest").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    first = written(copies.join(sketches.select("id", "doc_id", "hash", "size"), "id"), "distinct-sets")
-    signatures = sketches.select("id", "signature").join(first.select("id"), "id", "left_semi")
-    linked = linked_sets(first.drop("digest"), _with_elements(texts, words), signatures, BANDS, least_agreement(threshold), HASHES, threshold)
-    known = first.join(linked, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
-    placed = sketches.select("id", "doc_id", "size", "digest").join(known, "digest", "left").select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component"))
-    names = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(names, "component").select(
-        "doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()).alias("kept"))
+    placed = classes(docs, _sets(words), signature, BANDS, least_agreement(threshold), HASHES, threshold)
+    name = F.col("head.doc_id")
+    return placed.select(
+        "doc_id", F.col("size").alias("n_shingles"), name.alias("component_id"), F.coalesce(F.col("doc_id") == name, name.isNull()).alias("kept"))

@@ -1,4 +1,4 @@
-"""Compare the members of groups with one another, however large a group is.
+"""Link texts whose sets overlap, however many of them are alike.
 
 A group of more than a block's size is dealt into pairs of blocks, so a task
 holds two blocks at most.  Tasks return sums and a spanning tree of the links
@@ -9,6 +9,7 @@ of the group.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,9 @@ from cabcast.llm.tables import written
 BLOCK = 1024
 #: Elements of their sets that it compares at once, on average.
 ELEMENTS = 1 << 22
+SKETCH = "id long, doc_id string, hash long, size long, digest binary, signature binary"
+#: Makes a task's function from a text to the sorted hashes of its set, or None if it has no set.
+SetMaker = Callable[[], Callable[[str | None], np.ndarray | None]]
 
 
 def with_company(rows: DataFrame, key: str) -> DataFrame:
@@ -163,3 +167,65 @@ def linked_sets(
         .mapInPandas(_links(threshold), "id long, links long, root long"), "links")
     found = components(linked.select(F.col("id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "id")
     return found.join(linked.groupBy("id").agg(F.sum("links").alias("links")), "id")
+
+
+def _sketches(maker: SetMaker, signature: Callable[[np.ndarray], np.ndarray]):
+    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        set_of = maker()
+        for batch in batches:
+            for start in range(0, len(batch), 256):
+                some = batch[start:start + 256]
+                found = [set_of(t) for t in some["text"]]
+                yield pd.DataFrame({
+                    "id": some["id"].to_numpy(), "doc_id": some["doc_id"].to_numpy(), "hash": some["hash"].to_numpy(),
+                    "size": [0 if f is None else len(f) for f in found],
+                    "digest": [None if f is None else blake2b(f.tobytes(), digest_size=16).digest() for f in found],
+                    "signature": [None if f is None or not len(f) else signature(f).tobytes() for f in found]})
+
+    return sketch
+
+
+def _with_elements(texts: DataFrame, maker: SetMaker):
+    """Add to each member of a cluster its set, made from its text again."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        set_of = maker()
+        for batch in batches:
+            yield batch.drop(columns="text").assign(elements=[set_of(t).tobytes() for t in batch["text"]])
+
+    def add(members: DataFrame) -> DataFrame:
+        found = texts.withColumnsRenamed({"doc_id": "_doc", "hash": "_hash"}).join(
+            members, F.col("_doc").eqNullSafe(F.col("doc_id")) & (F.col("_hash") == F.col("hash")))
+        columns = ["id", "component", "copies", "members", "total"]
+        return found.select(*columns, "text").mapInPandas(
+            run, ", ".join(f"{c} long" for c in columns) + ", elements binary").dropDuplicates(["id"])
+
+    return add
+
+
+def classes(
+    docs: DataFrame, maker: SetMaker, signature: Callable[[np.ndarray], np.ndarray], bands: int, least: dict[int, int], hashes: int, threshold: float,
+) -> DataFrame:
+    """(doc_id, hash, size, head, links) for every row of ``docs`` (doc_id, text).
+
+    Rows whose sets are equal, or overlap by ``threshold``, are linked, and
+    ``links`` counts them.  ``hash`` is the text's; with the doc_id it tells
+    apart texts that share an id.  ``head`` holds the smallest such pair among
+    all rows that links connect, or null where none has a doc_id.
+    """
+    text = F.col("text").cast("string")
+    texts = docs.select(F.col("doc_id").cast("long").cast("string").alias("doc_id"), F.xxhash64(text).alias("hash"), text.alias("text"))
+    sketches = written(texts.select(F.monotonically_increasing_id().alias("id"), "*").mapInPandas(_sketches(maker, signature), SKETCH), "sketches")
+    number = F.col("doc_id").cast("long")
+    head = F.when(number.isNotNull(), F.struct(number.alias("doc_id"), "hash"))
+    copies = sketches.where("digest is not null").groupBy("digest").agg(
+        F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.min(head).alias("head"))
+    first = written(copies.join(sketches.select("id", "doc_id", "hash", "size"), "id"), "distinct-sets")
+    signatures = sketches.where("signature is not null").select("id", "signature").join(first.select("id"), "id", "left_semi")
+    linked = linked_sets(
+        first.select("id", "doc_id", "hash", "size", "copies"), _with_elements(texts, maker), signatures, bands, least, hashes, threshold)
+    named = linked.join(first.select("id", "head"), "id")
+    heads = named.groupBy("component").agg(F.min("head").alias("shared"))
+    known = first.select("digest", "id", "copies", "head").join(linked.join(heads, "component"), "id", "left").select(
+        "digest", F.coalesce("shared", "head").alias("known"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"))
+    return sketches.select("doc_id", "hash", "size", "digest").join(known, "digest", "left").select(
+        number.alias("doc_id"), "hash", "size", F.coalesce("known", head).alias("head"), F.coalesce("links", F.lit(0)).cast("long").alias("links"))

@@ -16,25 +16,19 @@ the square of the group.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from hashlib import blake2b
 from math import comb
 
 import numpy as np
-import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcast.llm.components import components, labels_within
-from cabcast.llm.tables import written
+from cabcast.llm.groups import classes
 
 WORDS = 5
 BANDS, BAND = 24, 4
 HASHES = BANDS * BAND
 STEP = 16
-#: Rows of a group that one task compares with one another.
-BLOCK = 1024
 REMEMBERED = 1_000_000
 MULTIPLIERS, ADDENDS = np.random.default_rng(5).integers(1, 1 << 62, (2, HASHES, 1)).astype(np.uint64) * 2 + 1
 
@@ -67,18 +61,10 @@ def signature(found: np.ndarray) -> np.ndarray:
     return least.astype("<u2")
 
 
-def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sets():
+    """A task's function from a text to its shingles, or None if it is null."""
     hashes = _WordHashes()
-    for batch in batches:
-        rows = []
-        for doc, text in zip(batch["doc_id"], batch["text"]):
-            if text is None:
-                rows.append((doc, None, 0, None))
-                continue
-            found = shingles(text, hashes)
-            rows.append((doc, blake2b(found.tobytes(), digest_size=16).digest(), len(found),
-                         signature(found).tobytes() if len(found) else None))
-        yield pd.DataFrame(rows, columns=["doc_id", "digest", "size", "signature"])
+    return lambda text: None if text is None else shingles(text, hashes)
 
 
 def least_matches(threshold: float, tolerance: float) -> dict[int, int]:
@@ -93,106 +79,8 @@ def least_matches(threshold: float, tolerance: float) -> dict[int, int]:
     return {n: next(m for m in range(n + 1) if reaches(m, n) >= tolerance) for n in range(STEP, HASHES + 1, STEP)}
 
 
-def _whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
-    """Sorted rows again, cut only between groups."""
-    rest = None
-    for batch in batches:
-        if len(batch):
-            rest = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            cut = int(np.searchsorted(rest[key].to_numpy(), rest[key].iloc[-1]))
-            if cut:
-                yield rest[:cut]
-                rest = rest[cut:].reset_index(drop=True)
-    if rest is not None:
-        yield rest
-
-
-def _survivors(least: dict[int, int]):
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in _whole_groups(batches, "group"):
-            ids, group = rows["id"].to_numpy(), rows["group"].to_numpy()
-            values = np.frombuffer(b"".join(rows["signature"]), "<u2").reshape(-1, HASHES)
-            later = np.searchsorted(group, group, side="right") - np.arange(len(group)) - 1
-            total, kept = np.cumsum(later), []
-            start = 0
-            while start < len(rows):  # about a million pairs at a time
-                done = total[start] - later[start]
-                stop = max(start + 1, int(np.searchsorted(total, done + 1_000_000)))
-                a = np.repeat(np.arange(start, stop), later[start:stop])
-                b = a + 1 + np.arange(len(a)) - (total[start:stop] - later[start:stop] - done)[a - start]
-                matches = np.zeros(len(a), int)
-                for n, needed in least.items():
-                    matches = matches + (values[a, n - STEP:n] == values[b, n - STEP:n]).sum(1)
-                    stay = matches >= needed
-                    a, b, matches = a[stay], b[stay], matches[stay]
-                kept.append((a, b))
-                start = stop
-            a, b = (np.concatenate(x) for x in zip(*kept))
-            root = labels_within(len(rows), a, b)
-            tied = root != np.arange(len(rows))
-            yield pd.DataFrame({"a": ids[tied], "b": ids[root[tied]]}).drop_duplicates()
-
-    return compare
-
-
-def _blocks(rows: DataFrame, key: str, members: str) -> DataFrame:
-    """Rows with ``group``: groups of more than ``BLOCK`` members are dealt into every pair of blocks.
-
-    ``side`` tells a row's block in its pair: 0 or 1, or 2 where a block meets itself.
-    """
-    count = F.ceil(F.col(members) / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("id", F.lit(1)), F.col("_count")).cast("int")
-    dealt = rows.withColumn("_count", count).withColumn("_own", own).withColumn(
-        "_other", F.explode(F.sequence(F.lit(0), F.col("_count") - 1)))
-    side = F.when(F.col("_own") == F.col("_other"), 2).otherwise((F.col("_own") > F.col("_other")).cast("int"))
-    group = F.when(F.col("_count") == 1, F.col(key)).otherwise(
-        F.xxhash64(key, F.least("_own", "_other"), F.greatest("_own", "_other")))
-    return dealt.withColumn("side", side).withColumn("group", group).drop("_count", "_own", "_other")
-
-
-def _overlaps(found: list[np.ndarray]) -> np.ndarray:
-    """Sizes of all intersections of some sorted sets."""
-    of = np.repeat(np.arange(len(found)), [len(f) for f in found])
-    _, at, counts = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
-    shared = counts > 1
-    column = np.cumsum(shared) - 1
-    of, at = of[shared[at]], column[at[shared[at]]]
-    order = np.argsort(at, kind="stable")
-    of, at = of[order], at[order]
-    sums = np.zeros((len(found), len(found)), np.float32)
-    for start in range(0, int(shared.sum()), 4096):
-        some = slice(*np.searchsorted(at, [start, start + 4096]))
-        held = np.zeros((len(found), min(4096, int(shared.sum()) - start)), np.float32)
-        held[of[some], at[some] - start] = 1
-        sums += held @ held.T
-    return sums
-
-
-def _links(threshold: float):
-    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in _whole_groups(batches, "group"):
-            for _, own in rows.groupby("group", sort=False):
-                found = [np.frombuffer(s, "<u8") for s in own["shingles"]]
-                sizes, side, ids = np.array([len(f) for f in found]), own["side"].to_numpy(), own["id"].to_numpy()
-                shared = _overlaps(found).astype(float)
-                linked = shared / (sizes[:, None] + sizes - shared) >= threshold
-                linked &= (side[:, None] != side) | (side[:, None] == 2)
-                np.fill_diagonal(linked, False)
-                order = np.argsort(ids)
-                root = np.empty(len(ids), np.int64)
-                root[order] = ids[order][labels_within(len(ids), *np.nonzero(linked[np.ix_(order, order)]))]
-                yield pd.DataFrame({"id": ids, "links": linked @ own["copies"].to_numpy(), "root": root})
-
-    return link
-
-
-def _with_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    hashes = _WordHashes()
-    for batch in batches:
-        found = [shingles(t, hashes) for t in batch["text"]]
-        same = [blake2b(f.tobytes(), digest_size=16).digest() == d for f, d in zip(found, batch["digest"])]
-        made = batch.drop(columns=["text", "digest"]).assign(shingles=[f.tobytes() for f in found])
-        yield made[np.array(same, bool)]  # another text may bear the same id
+def _classes(docs: DataFrame, threshold: float, tolerance: float) -> DataFrame:
+    return classes(docs.where("doc_id is not null"), _sets, signature, BANDS, least_matches(threshold, tolerance), HASHES, threshold)
 
 
 def join_near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-7) -> DataFrame:
@@ -203,50 +91,21 @@ def join_near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: flo
     smallest doc_id.  Texts without words are copies of one another; a null
     text is in a class of its own.  ``tolerance`` is applied at every step of the
     pruning, before the exact comparison, so a large one loses links.  Rows with the same doc_id and text count
-    as copies.  A row without a doc_id can't be named, so it has no class and
-    no links.
+    as copies; different texts with the same doc_id are different documents.
+    A row without a doc_id can't be named, so it has no class and no links.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    narrow = rows.where("doc_id is not null")
-    unnamed = rows.where("doc_id is null").select("doc_id", F.lit(None).cast("long").alias("class_id"), F.lit(0).cast("long").alias("links"))
-    sketches = written(narrow.mapInPandas(
-        _sketches, "doc_id long, digest binary, size int, signature binary"), "sketches")
-    texts = written(
-        sketches.where("digest is not null").groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "size", "signature")).alias("first"), F.count(F.lit(1)).alias("copies"))
-        .select("digest", "copies", F.col("first.doc_id").alias("id"), "first.size", "first.signature"), "distinct-texts")
-    band = F.explode(F.array(*[
-        F.xxhash64(F.expr(f"substring(signature, {2 * BAND * k + 1}, {2 * BAND})"), F.lit(k)) for k in range(BANDS)]))
-    bands = texts.where("size > 0").select("id", band.alias("band")).withColumn(
-        "members", F.expr("count(*) over (partition by band)")).where("members > 1")
-    candidates = _blocks(bands.join(texts.select("id", "signature"), "id"), "band", "members")
-    edges = (
-        candidates.select("group", "id", "signature").repartition("group").sortWithinPartitions("group")
-        .mapInPandas(_survivors(least_matches(threshold, tolerance)), "a long, b long"))
-    clusters = components(edges)
-    sized = clusters.join(clusters.groupBy("component").agg(F.count(F.lit(1)).alias("members")), "component")
-    members = sized.join(texts.select("id", "digest", "copies"), sized["node"] == F.col("id")).drop("node")
-    sets = narrow.where("text is not null").join(members, narrow["doc_id"] == members["id"]).select(
-        "id", "component", "members", "copies", "digest", "text").mapInPandas(
-        _with_shingles, "id long, component long, members long, copies long, shingles binary").dropDuplicates(["id"])
-    linked = written(
-        _blocks(sets, "component", "members").select("group", "id", "side", "copies", "shingles")
-        .repartition("group").sortWithinPartitions("group")
-        .mapInPandas(_links(threshold), "id long, links long, root long"), "links")
-    classes = components(linked.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    counted = linked.groupBy("id").agg(F.sum("links").alias("others"))
-    known = texts.select("digest", "id", "copies").join(counted, "id", "left").join(
-        classes.withColumnRenamed("node", "id"), "id", "left")
-    return sketches.select("doc_id", "digest").join(known, "digest", "left").select(
-        "doc_id", F.coalesce("component", "id", "doc_id").alias("class_id"),
-        F.coalesce(F.col("copies") - 1 + F.coalesce("others", F.lit(0)), F.lit(0)).cast("long").alias("links")).unionByName(unnamed)
-
-
-def one_of_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    unnamed = docs.where("doc_id is null").select(
+        F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("long").alias("class_id"), F.lit(0).cast("long").alias("links"))
+    return _classes(docs, threshold, tolerance).select("doc_id", F.col("head.doc_id").alias("class_id"), "links").unionByName(unnamed)
+
+
+def one_of_each(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-7) -> DataFrame:
     """``docs`` with one document of each class: the one with the smallest doc_id, once.
 
     Rows without a doc_id have no class and all stay.
     """
-    classes = join_near_duplicates(docs, threshold).where("doc_id = class_id").select("doc_id").distinct()
-    named = docs.join(classes, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    mark = "_" * (1 + max(map(len, docs.columns)))  # no column has this name
+    heads = _classes(docs, threshold, tolerance).where("doc_id = head.doc_id and hash = head.hash").select(
+        "doc_id", F.col("hash").alias(mark)).distinct()
+    named = docs.withColumn(mark, F.xxhash64(F.col("text").cast("string"))).join(heads, ["doc_id", mark], "left_semi").dropDuplicates(["doc_id", mark])
     return named.select(docs.columns).unionByName(docs.where("doc_id is null"))

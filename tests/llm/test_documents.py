@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cabcast.llm import decontamination, near_duplicates, packing, sharding
+from cabcast.llm import decontamination, groups, near_duplicates, packing, sharding
 
 
 def shingled(text):
@@ -44,7 +44,7 @@ def test_classes_and_links_equal_brute_force(spark, prose, monkeypatch):
     found = {r["doc_id"]: r for r in near_duplicates.join_near_duplicates(docs).collect()}
     assert {i: r["links"] for i, r in found.items()} == links
     assert {i: r["class_id"] for i, r in found.items()} == dict(enumerate(root))
-    monkeypatch.setattr(near_duplicates, "BLOCK", 3)  # groups are compared in many blocks
+    monkeypatch.setattr(groups, "BLOCK", 3)  # groups are compared in many blocks
     again = {r["doc_id"]: (r["class_id"], r["links"]) for r in near_duplicates.join_near_duplicates(docs).collect()}
     assert again == {i: (root[i], links[i]) for i in links}
     assert near_duplicates.join_near_duplicates(docs.limit(0)).count() == 0
@@ -52,6 +52,15 @@ def test_classes_and_links_equal_brute_force(spark, prose, monkeypatch):
     assert near_duplicates.one_of_each(docs.union(docs).union(unnamed)).count() == len(set(root)) + 2
 
 
+def test_different_texts_with_one_id_keep_their_class_and_links(spark, prose):
+    first, second = prose(100), prose(100)
+    rows = [(1, first), (1, second), (2, changed(second, [5])), (3, changed(first, [5])), (4, prose(100))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.join_near_duplicates(docs).collect()
+    assert sorted((r["doc_id"], r["class_id"], r["links"]) for r in found) == [(1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 1, 1), (4, 4, 0)]
+    assert {tuple(r) for r in near_duplicates.one_of_each(docs).collect()} == {rows[0], rows[1], rows[4]}
+
+
 def test_pruning_keeps_pairs_at_the_threshold():
     tolerance = signature(near_duplicates.join_near_duplicates).parameters["tolerance"].default
     matches = (np.random.default_rng(1).random((100_000, near_duplicates.HASHES), "float32") < 0.8).cumsum(1)
