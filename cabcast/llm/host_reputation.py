@@ -53,12 +53,19 @@ def public_suffixes() -> list[str]:
     return list(dict.fromkeys(rules + encoded))
 
 
+def is_address(host: Column) -> Column:
+    """Whether a host is a numeric address, which belongs to no domain."""
+    return host.rlike(r"^(\d+(\.\d+){3}|\[.*\])(:\d*)?$")
+
+
 def registered_domain(host: Column, suffixes: Sequence[str] = ()) -> Column:
     """The last two labels of a host, or one more than its longest listed suffix has (``co.uk``).
 
     ``*.ck`` lists every suffix of two labels under ``ck``, and ``!www.ck``
-    makes an exception: it is a domain itself.
+    makes an exception: it is a domain itself.  A port is left out, and an
+    address stands for itself.
     """
+    host = F.regexp_replace(host, r":\d*$", "")
     domain = F.substring_index(host, ".", -2)
     for labels in sorted({s.count(".") + 1 for s in suffixes}):
         own = [s for s in suffixes if s.count(".") + 1 == labels]
@@ -69,7 +76,7 @@ def registered_domain(host: Column, suffixes: Sequence[str] = ()) -> Column:
         domain = F.when(listed, longer).otherwise(domain)
         if exceptions := [s[1:] for s in own if s.startswith("!")]:
             domain = F.when(last.isin(exceptions), last).otherwise(domain)
-    return domain
+    return F.when(is_address(host), host).otherwise(domain)
 
 
 def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
@@ -116,7 +123,8 @@ def host_reputations(
     hosts = written(
         outcomes.groupBy("host").agg(F.count(bad).cast("double").alias("pages"), F.coalesce(F.sum(bad), F.lit(0.0)).alias("bad"))
         .withColumn("domain", registered_domain(F.col("host"), suffixes))
-        .withColumn("suffix", F.expr("substring(domain, length(substring_index(domain, '.', 1)) + 2)")),
+        .withColumn("suffix", F.when(is_address(F.col("host")), "").otherwise(
+            F.expr("substring(domain, length(substring_index(domain, '.', 1)) + 2)"))),
         "host-counts")
     total = hosts.agg(F.sum("bad").alias("bad"), F.sum("pages").alias("pages")).first()
     overall = ((total["bad"] or 0.0) + 0.5) / ((total["pages"] or 0.0) + 1)

@@ -15,6 +15,8 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabcast.llm.tables import written
+
 #: Spellings that licence texts treat as the same, as whole words, after punctuation has gone.
 SPELLINGS = {
     "licence": "license", "licences": "licenses", "licenced": "licensed", "sub license": "sublicense",
@@ -107,8 +109,9 @@ def find_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:
     blank texts give no row.  A one-line document is reported as ``text``.
     Rows that share a doc_id are counted together.
     """
-    known = licences.select("licence", F.sha2(canonical(F.col("text")), 256).alias("digest")).where(
-        F.col("digest") != F.sha2(F.lit(""), 256)).distinct()
+    told = F.col("digest") != F.sha2(F.lit(""), 256)  # blank texts and lines say nothing
+    known = written(  # as a table its size is known, which tells whether to broadcast it
+        licences.select("licence", F.sha2(canonical(F.col("text")), 256).alias("digest")).where(told).distinct(), "licence-digests")
     scoped = docs.select("doc_id", F.split(canonical(F.col("text"), lines=True), "\n").alias("lines"))
     whole = F.trim(F.regexp_replace(F.array_join("lines", " "), " +", " "))
     units = F.concat(
@@ -117,7 +120,7 @@ def find_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:
         .otherwise(F.array()),
     )
     return (
-        scoped.where(F.col("lines").isNotNull()).select("doc_id", F.inline(units))
+        scoped.where(F.col("lines").isNotNull()).select("doc_id", F.inline(units)).where(told)
         .join(known, "digest")
         .groupBy("doc_id", "licence", "scope").agg(F.count(F.lit(1)).alias("found"))
     )

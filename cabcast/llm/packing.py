@@ -113,7 +113,8 @@ def serving_order(
         weights = F.create_map(*[F.lit(x) for pair in mixture.items() for x in pair])
         sources = sources.select("source", F.coalesce(weights[F.col("source")], F.lit(0.0)).alias("weight"))
         # a source without a weight is served as slowly as the slowest
-        sources = sources.withColumn("weight", F.when(F.col("weight") > 0, F.col("weight")).otherwise(min(mixture.values())))
+        least = min((w for w in mixture.values() if w > 0), default=1.0)
+        sources = sources.withColumn("weight", F.when(F.col("weight") > 0, F.col("weight")).otherwise(least))
     total = sources.agg(F.sum("weight")).first()[0]
     starts = (
         parts.withColumn("part_start", _before("held", Window.partitionBy("source").orderBy("part")))
@@ -163,11 +164,14 @@ def _pieces(window: int):
 
 
 def pack(
-    docs: DataFrame, ranks: bytes, window: int = 2048, closing: int = 1, quantum: int = 256,
+    docs: DataFrame, ranks: bytes, window: int = 2048, closing: int = 1, quantum: int | None = None,
     mixture: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """One row per piece of a document: where it begins in its document and in which window it lies.
 
+    Sources take turns with chunks of ``quantum`` tokens, an eighth of a window
+    by default, and ``mixture`` gives their weights; a source without a positive
+    one gets the smallest of the others.
     Every token lies in exactly one piece.  A null text is empty and takes its
     closing token only; a null source is a queue of its own; repeated rows are
     packed as often as they occur.
@@ -175,7 +179,7 @@ def pack(
     rows = written(tokenised(docs, ranks, closing), "packing-tokens", "zstd")
     if rows.isEmpty():
         return rows.sparkSession.createDataFrame([], PIECES)
-    placed = serving_order(rows.select("row", "source", "tokens"), window, quantum, mixture)
+    placed = serving_order(rows.select("row", "source", "tokens"), window, quantum or max(1, window // 8), mixture)
     chunks = placed.groupBy("row").agg(F.collect_list(F.struct("start", "length", "at")).alias("chunks"))
     joined = rows.join(chunks, "row").select("doc_id", "source", "tokens", "ids", "chunks")
     return joined.mapInPandas(_pieces(window), PIECES)

@@ -40,12 +40,15 @@ def test_junk_is_of_poor_quality(spark, prose):
     assert accuracy(scored.join(docs.select("doc_id", "quality"), "doc_id").withColumn("seen", ~unseen), "quality") >= 0.97
 
 
-def test_pairwise_term_equals_the_sum_over_pairs():
-    rng = np.random.default_rng(1)
-    x, v = rng.normal(size=7), rng.normal(size=(7, 3))
-    pairs = sum(x[i] * x[j] * (v[i] @ v[j]) for i in range(7) for j in range(i))
-    terms = v * x[:, None]
-    assert np.isclose(pairs, 0.5 * (terms.sum(0) @ terms.sum(0) - np.vdot(terms, terms)))
+def test_score_equals_the_sum_over_all_pairs_of_inputs(spark):
+    rng, size = np.random.default_rng(1), len(quality.STRUCTURE) + quality.BUCKETS
+    model = quality.QualityModel(rng.normal(0, 0.3, size), rng.normal(0, 0.3, (size, 3)), np.array([0.2]))
+    text = "Seven plain words, and a 7% share."
+    at, x = quality.inputs(text, 34, quality._Buckets())
+    pairs = sum(x[i] * x[j] * (model.vectors[at[i]] @ model.vectors[at[j]]) for i in range(len(at)) for j in range(i))
+    row = spark.createDataFrame([(text, 34)], "text string, declared long")
+    score = row.select(quality.quality(F.col("text"), F.col("declared"), model)).first()[0]
+    assert np.isclose(score, 1 / (1 + np.exp(-(model.weights[at] @ x + pairs + 0.2))), atol=1e-5)
 
 
 @pytest.mark.parametrize("score, label", [(toxicity.score_documents, "toxic"), (quality.score_documents, "quality")])

@@ -73,7 +73,7 @@ def test_passages_are_found_with_edits_and_clean_texts_are_not(spark, prose):
     typo = passages[1][:60] + "x" + passages[1][62:100] + passages[1][101:]
     texts = [f"{prose(50)}, {passages[0].upper()}! {prose(9)}", f"{prose(20)} {typo}", prose(400), None, "", passages[2] * 2, prose(90_000) + passages[3]]
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, item_id int")
-    benchmark = spark.createDataFrame([*enumerate(passages), (8, None), (9, "too short")], "item_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(passages), (8, None), (9, "too short"), (10, "?!")], "item_id long, text string")
     found = decontamination.find_passages(docs, benchmark).collect()
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 0), (1, 1), (5, 2), (6, 3)}
     exact = next(r for r in found if r["doc_id"] == 0)
@@ -85,6 +85,50 @@ def test_passages_are_found_with_edits_and_clean_texts_are_not(spark, prose):
         assert {r["item_id"] for r in decontamination.without_benchmark(some, benchmark).collect()} == {2, 3, 4}
 
 
+def least_edits(text, wanted):
+    """Fewest edits that turn a part of ``text`` into ``wanted``."""
+    row = [0] * (len(text) + 1)
+    for i, w in enumerate(wanted, 1):
+        new = [i]
+        for j, t in enumerate(text, 1):
+            new.append(min(row[j - 1] + (t != w), row[j] + 1, new[j - 1] + 1))
+        row = new
+    return min(row)
+
+
+def test_passages_of_any_length_equal_an_edit_distance_search():
+    chance = random.Random(2)
+    for _ in range(1500):
+        length, letters = chance.choice([10, 12, 13, 20, 25, 39, 60, 100]), chance.choice(["ab", "abcdefgh", "0"])
+        wanted = "".join(chance.choices(letters, k=length))
+        copy = list(wanted)
+        for _ in range(chance.randrange(length // 12 + 3)):
+            place = chance.randrange(len(copy))
+            copy[place:place + chance.randrange(2)] = chance.choice(["", "x", "y"])
+            copy = copy or ["x"]
+        text = f"{''.join(chance.choices(letters + 'q', k=chance.randrange(60)))} {''.join(copy)} {''.join(chance.choices(letters, k=9))}"
+        found = decontamination._search(text, decontamination.Passages.of([(1, wanted)], 0.08, 1))
+        assert bool(found) == (least_edits(text, wanted) <= int(0.08 * length)), (wanted, text)
+
+
+def test_short_passages_count_as_whole_words(spark):
+    docs = spark.createDataFrame([(1, "The cat sat."), (2, "concatenated"), (3, "In 1984?")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "cat"), (2, "1984!"), (3, "?"), (4, "")], "item_id long, text string")
+    assert {tuple(r) for r in decontamination.find_passages(docs, benchmark).collect()} == {(1, 1, 4, 7, 0), (3, 2, 3, 7, 0)}
+    assert decontamination.without_benchmark(docs, benchmark).count() == 3
+
+
+def test_one_run_repeated_throughout_a_long_text(monkeypatch):
+    passages = decontamination.Passages.of([(1, "0" * 400), (2, "ab" * 200)], 0.08, 1)[0]
+    zeros = np.searchsorted(passages.hashes, decontamination._runs(np.full(1009, 48, np.uint32), 10))
+    assert len(passages._strips(np.arange(1000), zeros)) <= 14 * 1000
+    text = "0" * 50_000 + " " + "ab" * 5_000
+    whole = passages.search(text)
+    assert {m[0] for m in whole} == {1, 2}
+    monkeypatch.setattr(decontamination, "PORTION", 5_000)  # strips are counted in many portions
+    assert passages.search(text) == whole
+
+
 @pytest.fixture
 def vocabulary():
     return (Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.tiktoken").read_bytes()
@@ -130,6 +174,17 @@ def test_packing_is_gapless_whole_and_keeps_the_mixture(spark, prose, vocabulary
     assert packing.pack(docs.limit(0), vocabulary).count() == 0
 
 
+def test_every_window_keeps_the_given_mixture(spark, prose, vocabulary):
+    rows = [(i, prose(30 + i % 50), ["web", "books"][i % 2]) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    pieces = packing.pack(docs, vocabulary, window=256, mixture={"web": 3, "books": 1}).toPandas()
+    served = pieces.pivot_table(index="sequence_id", columns="source", values="length", aggfunc="sum", fill_value=0)
+    both = served.iloc[:int(len(served) * 0.6)]  # later the web documents run out
+    assert both["web"].between(192 - 64, 192 + 64).all() and abs(both["web"].mean() - 192) < 4
+    unweighted = packing.pack(docs, vocabulary, window=256, mixture={"web": 1, "books": 0}).toPandas()
+    assert unweighted["length"].sum() == pieces["length"].sum()
+
+
 def test_new_shard_takes_rows_only_into_itself(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 7 > 0, F.lit("é")).alias("text"), F.lit(1).alias("shard"))
     rows = sharding.place_documents(docs.union(docs.limit(5)), sharding.even_tree()).toPandas()

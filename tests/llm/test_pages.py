@@ -72,7 +72,8 @@ def test_domains_under_a_shared_suffix_are_judged_apart(spark, scratch):
 def test_registered_domains(spark):
     domains = {
         "a.b.com": "b.com", "a.b.co.uk": "b.co.uk", "co.uk": "co.uk", "x.y.any.ck": "y.any.ck", "a.www.ck": "www.ck",
-        "a.b.c.kobe.jp": "b.c.kobe.jp", "a.city.kobe.jp": "city.kobe.jp", "a.b.xn--55qx5d.cn": "b.xn--55qx5d.cn", "": ""}
+        "a.b.c.kobe.jp": "b.c.kobe.jp", "a.city.kobe.jp": "city.kobe.jp", "a.b.xn--55qx5d.cn": "b.xn--55qx5d.cn", "": "",
+        "a.b.com:8080": "b.com", "a.b.co.uk:81": "b.co.uk", "10.0.0.7": "10.0.0.7", "10.0.0.7:80": "10.0.0.7", "[2001:db8::1]:80": "[2001:db8::1]"}
     found = spark.createDataFrame([(h,) for h in domains], "host string").select(
         "host", host_reputation.registered_domain(F.col("host"), host_reputation.public_suffixes()).alias("domain"))
     assert {r["host"]: r["domain"] for r in found.collect()} == domains
@@ -89,6 +90,19 @@ def test_longest_fitting_rule_wins(spark, url, rule):
     assert (found and found["text"]) == rule
 
 
+def test_addresses_share_no_suffix(spark):
+    outcomes = spark.createDataFrame([("10.0.0.7", 1), ("11.0.0.7:80", 0), ("a.b.com:80", 0)], "host string, bad int")
+    found = {r["host"]: (r["domain"], r["suffix"]) for r in host_reputation.host_reputations(outcomes).collect()}
+    assert found == {"10.0.0.7": ("10.0.0.7", ""), "11.0.0.7:80": ("11.0.0.7", ""), "a.b.com:80": ("b.com", "com")}
+
+
+def test_blank_lines_are_no_licence(spark):
+    known = spark.createDataFrame([("Own", "Use it as you like"), ("Blank", " \n--")], "licence string, text string")
+    docs = spark.createDataFrame([(1, "\n\n--\nUse it, as you like!\n\n"), (2, "\n\n"), (3, "prose\n\nuse it as you like\n\nUSE IT AS YOU LIKE")], "doc_id long, text string")
+    found = {tuple(r) for r in licences.find_licences(docs, known).collect()}
+    assert found == {(1, "Own", "text", 1), (1, "Own", "line", 1), (3, "Own", "line", 2)}
+
+
 def test_licences_are_found_in_any_dress(spark):
     known = licences.known_licences(spark)
     mit = known.where("licence = 'MIT'").first()["text"]
