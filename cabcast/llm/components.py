@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcast.llm.tables import written
+from cabcast.llm.tables import mark, written
 
 
 def labels_within(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -40,10 +40,12 @@ def components(edges: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: hang a node's larger
     neighbours on its smallest one, then its smaller neighbours.  Edges never
-    grow in number, and every step is a table in the shared folder.
+    grow in number, and every step is a table in the shared folder that replaces
+    the one before.
     """
+    start = mark()
     high, low = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")
-    now = written(edges.where("a <> b").select(high, low).distinct(), "component-edges")
+    now = written(edges.where("a <> b").select(high, low).distinct(), "component-edges", since=start)
     state = None
     while True:
         found = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
@@ -55,4 +57,4 @@ def components(edges: DataFrame) -> DataFrame:
         large = _smallest(both).where("other > node").select(F.col("other").alias("node"), F.col("least").alias("other")).distinct()
         small = _smallest(large)
         hung = small.where("other <> least").select(F.col("other").alias("node"), F.col("least").alias("other"))
-        now = written(hung.unionByName(small.select("node", F.col("least").alias("other"))).distinct(), "component-edges")
+        now = written(hung.unionByName(small.select("node", F.col("least").alias("other"))).distinct(), "component-edges", since=start)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabcast.llm import decontamination, near_duplicates, packing, quality, toxicity
 from cabcast.llm.labelled import held_out
 from cabcast.llm.queries import table, vocabulary
-from cabcast.llm.tables import written
+from cabcast.llm.tables import mark, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,10 +55,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents, each to the written result of the one before."""
+    """Apply all stages to the documents, each to the written result of the one before.
+
+    When a stage is written, the tables that led to it are removed.
+    """
+    start = mark()
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), f"pipeline-{name.replace(' ', '-')}")
+        docs = written(stage(spark, docs, sf_dir), f"pipeline-{name.replace(' ', '-')}", since=start)
     return docs
 
 
