@@ -23,6 +23,8 @@ from cabcast.llm.tables import written
 BLOCK = 1024
 #: Elements of their sets that it compares at once, on average.
 ELEMENTS = 1 << 22
+#: Size of the filter that keeps texts without a possible partner out of a shuffle: 8 MB.
+FILTER_BITS = 1 << 26
 SKETCH = "id long, doc_id string, hash long, size long, digest binary, signature binary"
 #: Makes a task's function from a text to the sorted hashes of its set, or None if it has no set.
 SetMaker = Callable[[], Callable[[str | None], np.ndarray | None]]
@@ -38,6 +40,21 @@ def with_company(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(counted, key)
 
 
+def probably_in(rows: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
+    """Rows whose ``key`` occurs in ``wanted``, and few others: to be used before a shuffle.
+
+    Each wanted key sets one of ``FILTER_BITS`` bits, so what is broadcast has
+    the same size however many keys there are.
+    """
+    bit = F.pmod(F.xxhash64(*key), F.lit(FILTER_BITS))
+    bits = wanted.select(bit.alias("_bit")).groupBy(F.bitmap_bucket_number("_bit").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_bit")).alias("_bits"))
+    place = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("_bits", (F.shiftright(place, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = rows.withColumn("_bucket", F.bitmap_bucket_number(bit)).join(F.broadcast(bits), "_bucket")
+    return found.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(rows.columns)
+
+
 def blocks(rows: DataFrame, key: str, count: Column) -> DataFrame:
     """Rows (with ``id``) with ``group``: each group is dealt into ``count`` blocks and every pair of them.
 
@@ -120,11 +137,13 @@ def _overlaps(found: list[np.ndarray]) -> np.ndarray:
     return sums
 
 
-def _links(threshold: float):
+def _links(threshold: float, maker: SetMaker):
+    """A task that makes the sets of a group from its texts and compares them."""
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        set_of = maker()
         for rows in whole_groups(batches, "group"):
             for _, own in rows.groupby("group", sort=False):
-                found = [np.frombuffer(s, "<u8") for s in own["elements"]]
+                found = [set_of(t) for t in own["text"]]
                 sizes, side, ids = np.array([len(f) for f in found]), own["side"].to_numpy(), own["id"].to_numpy()
                 shared = _overlaps(found)
                 linked = shared / (sizes[:, None] + sizes - shared) >= threshold
@@ -139,15 +158,16 @@ def _links(threshold: float):
 
 
 def linked_sets(
-    sets: DataFrame, elements: Callable[[DataFrame], DataFrame], signatures: DataFrame, bands: int, least: dict[int, int], hashes: int, threshold: float,
+    sets: DataFrame, texts: DataFrame, maker: SetMaker, signatures: DataFrame, bands: int, least: dict[int, int], hashes: int, threshold: float,
 ) -> DataFrame:
     """(id, component, links) of every set that has a link; a component is named by its smallest id.
 
-    ``sets`` holds distinct sets (id, size, copies) and ``signatures`` holds
-    (id, signature), ``hashes`` 16-bit values each.  ``elements`` adds to some
-    of the sets their sorted elements as bytes.  Sets that agree in one of the ``bands`` are candidates, ``least``
-    prunes them by their signatures, and only then the sets themselves are
-    compared.  ``links`` counts a linked set as often as it has copies.
+    ``sets`` holds distinct sets (id, doc_id, hash, size, copies) and
+    ``signatures`` holds (id, signature), ``hashes`` 16-bit values each.  Sets
+    that agree in one of the ``bands`` are candidates, ``least`` prunes them by
+    their signatures, and only then the sets themselves are compared, made by
+    ``maker`` from their ``texts`` (doc_id, hash, text).  ``links`` counts a
+    linked set as often as it has copies.
     """
     width = 2 * hashes // bands
     band = F.explode(F.array(*[
@@ -162,9 +182,9 @@ def linked_sets(
     members = written(clusters.join(sizes, "component"), "clusters")  # its known size tells whether to broadcast it
     share = F.greatest(F.col("members") / BLOCK, F.col("total") / ELEMENTS)
     linked = written(
-        blocks(elements(members), "component", share).select("group", "id", "side", "copies", "elements")
+        blocks(_with_texts(members, texts), "component", share).select("group", "id", "side", "copies", "text")
         .repartition("group").sortWithinPartitions("group")
-        .mapInPandas(_links(threshold), "id long, links long, root long"), "links")
+        .mapInPandas(_links(threshold, maker), "id long, links long, root long"), "links")
     found = components(linked.select(F.col("id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "id")
     return found.join(linked.groupBy("id").agg(F.sum("links").alias("links")), "id")
 
@@ -185,21 +205,17 @@ def _sketches(maker: SetMaker, signature: Callable[[np.ndarray], np.ndarray]):
     return sketch
 
 
-def _with_elements(texts: DataFrame, maker: SetMaker):
-    """Add to each member of a cluster its set, made from its text again."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        set_of = maker()
-        for batch in batches:
-            yield batch.drop(columns="text").assign(elements=[set_of(t).tobytes() for t in batch["text"]])
+def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Members of clusters (doc_id, hash) with their text, each once.
 
-    def add(members: DataFrame) -> DataFrame:
-        found = texts.withColumnsRenamed({"doc_id": "_doc", "hash": "_hash"}).join(
-            members, F.col("_doc").eqNullSafe(F.col("doc_id")) & (F.col("_hash") == F.col("hash")))
-        columns = ["id", "component", "copies", "members", "total"]
-        return found.select(*columns, "text").mapInPandas(
-            run, ", ".join(f"{c} long" for c in columns) + ", elements binary").dropDuplicates(["id"])
-
-    return add
+    Only texts that probably belong to a member are shuffled, and repeated rows
+    are reduced to one before that.
+    """
+    key = ["doc_id", "hash"]
+    named = F.coalesce("doc_id", F.lit(""))  # no doc_id is empty, so null ones can be joined as such
+    members = members.withColumn("doc_id", named)
+    found = probably_in(texts.withColumn("doc_id", named), members, key)
+    return found.groupBy(key).agg(F.min("text").alias("text")).join(members, key)
 
 
 def classes(
@@ -222,7 +238,7 @@ def classes(
     first = written(copies.join(sketches.select("id", "doc_id", "hash", "size"), "id"), "distinct-sets")
     signatures = sketches.where("signature is not null").select("id", "signature").join(first.select("id"), "id", "left_semi")
     linked = linked_sets(
-        first.select("id", "doc_id", "hash", "size", "copies"), _with_elements(texts, maker), signatures, bands, least, hashes, threshold)
+        first.select("id", "doc_id", "hash", "size", "copies"), texts, maker, signatures, bands, least, hashes, threshold)
     named = linked.join(first.select("id", "head"), "id")
     heads = named.groupBy("component").agg(F.min("head").alias("shared"))
     known = first.select("digest", "id", "copies", "head").join(linked.join(heads, "component"), "id", "left").select(
