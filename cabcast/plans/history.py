@@ -115,14 +115,16 @@ def run_history_build(spark: SparkSession, data_dir: str, store: TableStore) ->
 
 def run_history_from_csv(
     spark: SparkSession, root: str, trip_sidecar: str, weather_sidecar: str, store: TableStore, line_breaks: bool = False,
+    in_parts: bool = False,
 ) -> str:
     """Entry job: build both history tables from the raw CSV objects under ``root``.
 
     The sidecar files give the names and types of the objects' fields (see
-    ``cabcast.sources.files.sidecar_schema``).
+    ``cabcast.sources.files.sidecar_schema``), and ``scan_prefix`` there explains
+    ``line_breaks`` and ``in_parts``.
     """
-    trips = scan_prefix(spark, root, TRIP_PREFIX, sidecar_schema(spark, trip_sidecar), TRIP_SUFFIX, line_breaks)
-    weather = scan_prefix(spark, root, WEATHER_PREFIX, sidecar_schema(spark, weather_sidecar), TRIP_SUFFIX, line_breaks)
+    trips = scan_prefix(spark, root, TRIP_PREFIX, sidecar_schema(spark, trip_sidecar), TRIP_SUFFIX, line_breaks, in_parts)
+    weather = scan_prefix(spark, root, WEATHER_PREFIX, sidecar_schema(spark, weather_sidecar), TRIP_SUFFIX, line_breaks, in_parts)
     return write_history(store, trips, weather)
 
 

@@ -32,6 +32,9 @@ UNNAMED = "_unnamed_"
 # an empty string.  Spark's CSV parser already yields null for unquoted empty
 # fields, so the textual null marker is set to a character that never occurs.
 NO_NULL_TEXT = "\u0000"
+# A line that holds whole fields only: unquoted ones without a quote, and closed quoted ones.
+WHOLE_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+WHOLE_LINE = rf"\A{WHOLE_FIELD}(?:,{WHOLE_FIELD})*+\z"
 
 
 def table_path(root: str, name: str) -> str:
@@ -91,32 +94,57 @@ def scan_csv_by_position(spark: SparkSession, paths: str | Sequence[str], schema
 
 def scan_prefix(
     spark: SparkSession, root: str, prefix: str, schema: T.StructType, suffix: str = ".csv", line_breaks: bool = False,
+    in_parts: bool = False,
 ) -> DataFrame:
     """Every object under ``root`` whose key starts with ``prefix`` and ends with ``suffix``.
 
     Keys are matched case-sensitively at any depth, so sibling folders such as
     ``taxi_old/`` are included and ``preview.CSV`` is not.  Adds ``src_key``,
     the object key relative to ``root``, and drops unnamed fields.  Listing and
-    filtering happen in the file index; each object is split and read in
-    parallel, unless ``line_breaks`` allows them inside quoted fields.
+    filtering happen in the file index; each file is split and read in parallel.
+
+    ``line_breaks`` allows them inside quoted fields.  The lines are then looked
+    through once beforehand, and only a file that has such a field is read
+    unsplit.  ``in_parts``: each object is a folder of files, as Spark writes
+    it, and the folder's path is its key.
     """
     base = root.rstrip("/")
-    df = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("nullValue", NO_NULL_TEXT)
-        .option("escape", '"')
-        .option("multiLine", line_breaks)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", f"*{suffix}")
-        .csv(f"{base}/{prefix}*")
-    )
-    src_key = relative_key(spark, F.col("_metadata.file_path"), base)
+    found = {"recursiveFileLookup": True, "pathGlobFilter": "*" if in_parts else f"*{suffix}"}
+
+    def rows(unsplit: bool) -> DataFrame:
+        return (
+            spark.read.schema(schema)
+            .options(**found)
+            .option("header", True)
+            .option("mode", "PERMISSIVE")
+            .option("nullValue", NO_NULL_TEXT)
+            .option("escape", '"')
+            .option("multiLine", unsplit)
+            .csv(f"{base}/{prefix}*")
+            .withColumn("src_key", F.col("_metadata.file_path"))
+        )
+
+    df = rows(False)
+    broken = files_with_line_breaks(spark.read.options(**found).text(f"{base}/{prefix}*")) if line_breaks else []
+    if broken:
+        split = ~F.col("src_key").isin(broken)
+        df = df.where(split).unionByName(rows(True).where(~split))
+    src_key = relative_key(spark, F.col("src_key"), base)
+    if in_parts:
+        src_key = F.regexp_replace(src_key, "/[^/]*$", "")
     named = df.drop(*[f.name for f in schema.fields if f.name.startswith(UNNAMED)])
     return named.withColumn("src_key", src_key).where(F.col("src_key").startswith(prefix) & F.col("src_key").endswith(suffix))
 
 
+def files_with_line_breaks(lines: DataFrame) -> list[str]:
+    """Paths of the CSV files among ``lines``, a text scan, in which a line may end inside a quoted field.
+
+    If every line of a file holds whole fields only, each is a record of its own.
+    """
+    cut = F.contains("value", F.lit('"')) & ~F.col("value").rlike(WHOLE_LINE)
+    return [r["path"] for r in lines.where(cut).select(F.col("_metadata.file_path").alias("path")).distinct().collect()]
+
+
 def scan_boundaries(spark: SparkSession, path: str) -> DataFrame:
     """One row per feature of a GeoJSON FeatureCollection file.
 
