@@ -68,11 +68,10 @@ def batch_partials(trips: DataFrame) -> DataFrame:
 
 
 def hourly_rows(partials: DataFrame) -> DataFrame:
-    """Hourly metrics of both grains from complete per-cab partials."""
-    p = partials.repartition("startrnd")
-    city = TR.hourly_city_metrics(p).select(
+    """Hourly metrics of both grains from merged sums, of which all of a cab's hour is in one place."""
+    city = TR.hourly_city_metrics(partials).select(
         F.lit("city").alias("grain"), "startrnd", F.lit(None).cast("string").alias("comm_pick"), *TR.HOURLY_COLUMNS)
-    area = TR.hourly_area_metrics(p).select(F.lit("area").alias("grain"), "startrnd", "comm_pick", *TR.HOURLY_COLUMNS)
+    area = TR.hourly_area_metrics(partials).select(F.lit("area").alias("grain"), "startrnd", "comm_pick", *TR.HOURLY_COLUMNS)
     return city.unionByName(area)
 
 
@@ -94,12 +93,18 @@ class TripTables:
         renewed.write.mode("overwrite").parquet(f"{self.hours}/{own}")
 
     def sums_of(self, touched: DataFrame) -> DataFrame:
-        """Merged sums of the hours in ``touched`` (month, startrnd), read from the folders of their months alone."""
+        """Merged sums of the hours in ``touched`` (month, startrnd), read from the folders of their months alone.
+
+        They are dealt by hour and cab, which serves the merging and both grains
+        of the metrics, so this is the one exchange of all these rows.  In it a
+        128-bit digest stands for the cab's id, which is several times as long.
+        """
         months = [r["month"] for r in touched.select("month").distinct().collect()]  # one value for each month of the batch
         stored = self.spark.read.schema(SUMS_SCHEMA).parquet(self.sums).where(F.col("month").isin(months))
         hours = touched.select(F.col("startrnd").alias("_hour"))
         own = stored.join(hours, F.col("startrnd").eqNullSafe(F.col("_hour")), "left_semi")
-        return own.groupBy("startrnd", "comm_pick", "taxi").agg(*[F.sum(c).alias(c) for c in SUMS])
+        short = own.select("startrnd", "comm_pick", F.unhex(F.md5("taxi")).alias("taxi"), *SUMS)
+        return short.repartition("startrnd", "taxi").groupBy("startrnd", "comm_pick", "taxi").agg(*[F.sum(c).alias(c) for c in SUMS])
 
     def hourly_metrics(self) -> DataFrame:
         """All hourly metrics of both grains: the newest of every hour."""

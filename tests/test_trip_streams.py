@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -66,3 +67,13 @@ def test_a_batch_renews_only_the_hours_it_touches(spark, scratch):
     assert [str(r[0]) for r in renewed.collect()] == ["2019-07-04"]
     for got, want in zip(tables.history(weather), HP.history_tables(trips, weather)):
         assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_renewing_hours_deals_the_stored_sums_once(spark, scratch):
+    tables = ST.TripTables(spark, scratch)
+    tables.apply(HP.load_trips(spark, data_dir("sf0.001")), 0)
+    touched = spark.read.schema(ST.SUMS_SCHEMA).parquet(tables.sums).select("month", "startrnd").distinct()
+    plan = ST.hourly_rows(tables.sums_of(touched))._jdf.queryExecution().executedPlan().toString()
+    dealt = {re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)}
+    # Those without the cab carry hourly sums, and the one by month the touched hours.
+    assert {keys for keys in dealt if "taxi" in keys} == {"startrnd, taxi"}
