@@ -1,8 +1,10 @@
 """Hourly metrics and history kept current while trip rows arrive as a stream.
 
-Each micro-batch of raw trips is cleaned and reduced to per (hour, area, cab)
-sums and ride counts, and these are appended to a stored table, split by month.
-Sums add up, so late trips count in the hours they belong to.
+Each micro-batch of raw trips is cleaned to sums and ride counts with their hour,
+area and cab, and these are appended to a stored table, split by month.  Sums add
+up, so late trips count in the hours they belong to.  They are merged per (hour,
+area, cab) when they are read: cabs rarely make two trips in an hour and area, so
+merging them before as well would move every trip once more and save little.
 
 A batch then renews the metrics of the hours that it holds trips of, and of no
 others: it reads the stored sums of their months only, merges those of the hours
@@ -56,14 +58,14 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 
-def batch_partials(trips: DataFrame) -> DataFrame:
-    """Per (startrnd, comm_pick, taxi) sums of one batch of raw trips."""
-    clean = TR.clean_trips(trips)
-    return clean.groupBy("startrnd", "comm_pick", "taxi").agg(
-        F.sum("total").alias("sum_total"),
-        F.sum("permile").alias("sum_permile"),
-        F.sum("permin").alias("sum_permin"),
-        F.count(F.lit(1)).alias("rides"),
+def trip_sums(trips: DataFrame) -> DataFrame:
+    """The sums of one batch of raw trips, not merged yet: a row for each trip."""
+    return TR.clean_trips(trips).select(
+        "startrnd", "comm_pick", "taxi",
+        F.col("total").alias("sum_total"),
+        F.col("permile").alias("sum_permile"),
+        F.col("permin").alias("sum_permin"),
+        F.lit(1).cast("long").alias("rides"),
     )
 
 
@@ -86,7 +88,7 @@ class TripTables:
         """Add one batch of raw trips and renew the hours it touches; the same batch of the same stream is added once."""
         own = f"batch={stream}-{batch_id}"
         month = F.coalesce(F.date_format("startrnd", "yyyy-MM"), F.lit(NO_MONTH))
-        batch_partials(trips).withColumn("month", month).hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(
+        trip_sums(trips).withColumn("month", month).hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(
             f"{self.sums}/{own}")
         touched = self.spark.read.schema(SUMS_SCHEMA).parquet(f"{self.sums}/{own}").select("month", "startrnd").distinct()
         renewed = hourly_rows(self.sums_of(touched)).withColumn("renewed_ns", F.lit(time.time_ns()))

@@ -77,3 +77,8 @@ def test_renewing_hours_deals_the_stored_sums_once(spark, scratch):
     dealt = {re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)}
     # Those without the cab carry hourly sums, and the one by month the touched hours.
     assert {keys for keys in dealt if "taxi" in keys} == {"startrnd, taxi"}
+
+
+def test_a_batch_is_stored_without_merging_it_first(spark):
+    plan = ST.trip_sums(HP.load_trips(spark, data_dir("sf0.001")))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
